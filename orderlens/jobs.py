@@ -9,9 +9,12 @@ their files under the session's checkpoint folder (see ``orderlens.storage``).
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import sales
+from orderlens.plans import customers, sales
 from orderlens.sources.tables import read_customers, read_orders
 
 
@@ -45,3 +48,43 @@ def coupon_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.seasonal_demand(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_metrics(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.retention_by_segment(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def rfm_segments(spark: SparkSession, data_dir: str, as_of: dt.date = customers.RFM_AS_OF) -> DataFrame:
+    return customers.rfm_segments(read_customers(spark, data_dir), read_orders(spark, data_dir), as_of)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.category_affinity(read_orders(spark, data_dir))
+
+
+def category_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.category_pair_lift(read_orders(spark, data_dir))
+
+
+def customer_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_revenue_curve(read_orders(spark, data_dir))
+
+
+def pareto_share(spark: SparkSession, data_dir: str, threshold: Decimal = Decimal("0.80")) -> DataFrame:
+    return customers.pareto_share(read_orders(spark, data_dir), threshold)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(read_orders(spark, data_dir))
+
+
+def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_purchase_intervals(read_orders(spark, data_dir))
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_360(read_customers(spark, data_dir), read_orders(spark, data_dir))
