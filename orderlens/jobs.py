@@ -14,7 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import customers, sales
+from orderlens.plans import cleaning, customers, identity, quality, sales
 from orderlens.sources.tables import read_customers, read_orders
 
 
@@ -88,3 +88,57 @@ def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_360(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.row_counts(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_profile(read_orders(spark, data_dir))
+
+
+def financial_consistency(spark: SparkSession, data_dir: str,
+                          tolerance: Decimal = quality.DEFAULT_TOLERANCE) -> DataFrame:
+    return quality.financial_consistency(read_orders(spark, data_dir), tolerance)
+
+
+def inconsistent_orders(spark: SparkSession, data_dir: str,
+                        tolerance: Decimal = quality.DEFAULT_TOLERANCE) -> DataFrame:
+    return quality.inconsistent_orders(read_orders(spark, data_dir), tolerance)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_primary_key(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_key(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_domains(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def duplicate_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_orders_report(read_orders(spark, data_dir))
+
+
+def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.deduplicate_orders(read_orders(spark, data_dir))
+
+
+def customer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_duplicate_candidates(read_customers(spark, data_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(read_customers(spark, data_dir))
+
+
+def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_orders(read_orders(spark, data_dir))
