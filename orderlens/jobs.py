@@ -14,8 +14,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cleaning, customers, identity, quality, sales
-from orderlens.sources.tables import read_customers, read_orders
+from orderlens import schema as S
+from orderlens.plans import cleaning, customers, dashboard, identity, quality, sales, workflow
+from orderlens.sources import sinks
+from orderlens.sources.tables import read_customers, read_orders, read_report_filters
+from orderlens.storage import workspace
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +145,83 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(read_orders(spark, data_dir))
+
+
+def _view(spark: SparkSession, data_dir: str, filter_id: int | None) -> dashboard.View:
+    return dashboard.find_view(read_report_filters(spark, data_dir), filter_id)
+
+
+def filter_sales(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    view = _view(spark, data_dir, filter_id)
+    return dashboard.filter_sales(read_customers(spark, data_dir), read_orders(spark, data_dir), view)
+
+
+def _report(spark: SparkSession, data_dir: str, name: str, filter_id: int | None) -> DataFrame:
+    view = _view(spark, data_dir, filter_id)
+    return dashboard.report(read_customers(spark, data_dir), read_orders(spark, data_dir), view, name)
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    return _report(spark, data_dir, "dashboard_kpis", filter_id)
+
+
+def revenue_by_country(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    return _report(spark, data_dir, "revenue_by_country", filter_id)
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    return _report(spark, data_dir, "revenue_by_category", filter_id)
+
+
+def revenue_by_product(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    return _report(spark, data_dir, "revenue_by_product", filter_id)
+
+
+def revenue_by_month(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    return _report(spark, data_dir, "revenue_by_month", filter_id)
+
+
+def revenue_by_loyalty_tier(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    return _report(spark, data_dir, "revenue_by_loyalty_tier", filter_id)
+
+
+def category_by_status(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
+    return _report(spark, data_dir, "category_by_status", filter_id)
+
+
+def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.saved_view_kpis(
+        read_customers(spark, data_dir), read_orders(spark, data_dir), read_report_filters(spark, data_dir)
+    )
+
+
+def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or workspace(spark, "published_reports")
+    return workflow.publish_reports(
+        read_customers(spark, data_dir), read_orders(spark, data_dir), read_report_filters(spark, data_dir), target
+    )
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or workspace(spark, "dashboard")
+    return workflow.dashboard_refresh(
+        read_customers(spark, data_dir), read_orders(spark, data_dir), read_report_filters(spark, data_dir), target
+    )
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or workspace(spark, "full_refresh")
+    return workflow.full_refresh_run(
+        read_customers(spark, data_dir), read_orders(spark, data_dir), read_report_filters(spark, data_dir), target
+    )
+
+
+def replace_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or workspace(spark, f"tables/{S.ORDERS}")
+    return sinks.replace_table(read_orders(spark, data_dir), target)
+
+
+def write_orders_layout(spark: SparkSession, data_dir: str, target: str | None = None,
+                        buckets: int = sinks.DEFAULT_ORDER_BUCKETS) -> DataFrame:
+    target = target or workspace(spark, "orders_layout")
+    return sinks.write_orders_layout(read_orders(spark, data_dir), target, buckets)
