@@ -15,9 +15,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema as S
-from orderlens.plans import cleaning, customers, dashboard, identity, quality, sales, workflow
+from orderlens.plans import cleaning, customers, dashboard, feed, identity, quality, sales, workflow
 from orderlens.sources import sinks
-from orderlens.sources.tables import read_customers, read_orders, read_report_filters
+from orderlens.sources.tables import read_customers, read_orders, read_report_filters, read_status_events
 from orderlens.storage import workspace
 
 
@@ -225,3 +225,43 @@ def write_orders_layout(spark: SparkSession, data_dir: str, target: str | None =
                         buckets: int = sinks.DEFAULT_ORDER_BUCKETS) -> DataFrame:
     target = target or workspace(spark, "orders_layout")
     return sinks.write_orders_layout(read_orders(spark, data_dir), target, buckets)
+
+
+def order_fulfillment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.order_fulfillment_times(read_status_events(spark, data_dir))
+
+
+def late_event_report(spark: SparkSession, data_dir: str, threshold: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    return feed.late_event_report(read_status_events(spark, data_dir), threshold)
+
+
+def order_status_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = feed.AS_OF_DEFAULT) -> DataFrame:
+    return feed.order_status_as_of(read_status_events(spark, data_dir), as_of)
+
+
+def status_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.status_mismatch_report(read_orders(spark, data_dir), read_status_events(spark, data_dir))
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.status_transition_counts(read_status_events(spark, data_dir))
+
+
+def sla_breach_orders(spark: SparkSession, data_dir: str, limit: dt.timedelta = dt.timedelta(days=7),
+                      as_of: dt.datetime | None = None) -> DataFrame:
+    return feed.sla_breach_orders(read_status_events(spark, data_dir), limit, as_of)
+
+
+def order_event_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(hours=48)) -> DataFrame:
+    return feed.order_event_sessions(read_status_events(spark, data_dir), gap)
+
+
+def order_status_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the feed's winning statuses into a stored copy of the order table
+    (``target/shop_orders``), store the events of unknown orders
+    (``target/unknown_order_events``) and return the per-order winners."""
+    target = target or workspace(spark, "status_upsert")
+    orders, events = read_orders(spark, data_dir), read_status_events(spark, data_dir)
+    sinks.replace_table(feed.apply_status_feed(orders, events), f"{target}/{S.ORDERS}")
+    sinks.replace_table(feed.unknown_order_events(orders, events), f"{target}/unknown_order_events")
+    return feed.order_status_upsert(orders, events)
