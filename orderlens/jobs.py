@@ -15,10 +15,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema as S
-from orderlens.plans import cleaning, customers, dashboard, feed, identity, quality, sales, workflow
+from orderlens.plans import cleaning, customers, dashboard, feed, identity, loads, quality, sales, workflow
 from orderlens.sources import sinks
-from orderlens.sources.tables import read_customers, read_orders, read_report_filters, read_status_events
-from orderlens.storage import workspace
+from orderlens.sources.tables import (
+    read_csv_records,
+    read_customers,
+    read_orders,
+    read_report_filters,
+    read_status_events,
+)
+from orderlens.storage import fresh_workspace, workspace
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +271,41 @@ def order_status_upsert(spark: SparkSession, data_dir: str, target: str | None =
     sinks.replace_table(feed.apply_status_feed(orders, events), f"{target}/{S.ORDERS}")
     sinks.replace_table(feed.unknown_order_events(orders, events), f"{target}/unknown_order_events")
     return feed.order_status_upsert(orders, events)
+
+
+def load_customer_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_customer_exports(read_csv_records(spark, data_dir))
+
+
+def load_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_order_exports(read_csv_records(spark, data_dir))
+
+
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.check_types(read_csv_records(spark, data_dir))
+
+
+def validated_file_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or workspace(spark, "validated_load")
+    return loads.validated_file_load(read_csv_records(spark, data_dir), target)
+
+
+def quarantine_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or workspace(spark, "quarantine_load")
+    return loads.quarantine_load(read_csv_records(spark, data_dir), target)
+
+
+def incremental_order_load(spark: SparkSession, data_dir: str, target: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    target = target or fresh_workspace(spark, "incremental_orders")
+    return loads.incremental_order_load(read_csv_records(spark, data_dir), target, max_files)
+
+
+def customer_export_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or fresh_workspace(spark, "customer_upsert")
+    return loads.customer_export_upsert(read_csv_records(spark, data_dir), target)
+
+
+def customer_tier_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    target = target or fresh_workspace(spark, "tier_history")
+    return loads.customer_tier_history(read_csv_records(spark, data_dir), target)
