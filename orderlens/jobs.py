@@ -12,10 +12,23 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema as S
-from orderlens.plans import cleaning, customers, dashboard, feed, identity, loads, quality, sales, workflow
+from orderlens.plans import (
+    cleaning,
+    customers,
+    dashboard,
+    estimates,
+    feed,
+    identity,
+    loads,
+    models,
+    quality,
+    sales,
+    workflow,
+)
 from orderlens.sources import sinks
 from orderlens.sources.tables import (
     read_csv_records,
@@ -309,3 +322,45 @@ def customer_export_upsert(spark: SparkSession, data_dir: str, target: str | Non
 def customer_tier_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_workspace(spark, "tier_history")
     return loads.customer_tier_history(read_csv_records(spark, data_dir), target)
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_monthly(read_orders(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(read_orders(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return estimates.approx_top_products(read_orders(spark, data_dir), share)
+
+
+def sampled_executive_kpis(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    return estimates.sampled_executive_kpis(read_orders(spark, data_dir), fraction, seed)
+
+
+def return_risk_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Train the return model on finished orders, keep it (``target/model``)
+    with its per-category calibration on the training rows
+    (``target/calibration``), and score the open orders with the stored model."""
+    target = target or fresh_workspace(spark, "return_risk")
+    orders = read_orders(spark, data_dir)
+    models.train_return_model(orders).write().overwrite().save(f"{target}/model")
+    model = PipelineModel.load(f"{target}/model")
+    sinks.replace_table(models.return_calibration(model, orders), f"{target}/calibration")
+    return models.return_risk_scores(model, orders)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str,
+                     horizon_days: int = models.CHURN_HORIZON_DAYS) -> DataFrame:
+    scores, _ = models.churn_prediction(read_customers(spark, data_dir), read_orders(spark, data_dir), horizon_days)
+    return scores
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return models.customer_kmeans_segments(read_customers(spark, data_dir), read_orders(spark, data_dir), k)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    return models.revenue_forecast(read_orders(spark, data_dir), horizon)
