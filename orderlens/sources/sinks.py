@@ -37,14 +37,16 @@ def write_orders_layout(orders: DataFrame, target: str, buckets: int = DEFAULT_O
     status (so Parquet min/max statistics skip row groups). Every input row is
     stored once per occurrence, with ``order_year`` added.
 
-    Rows are first hash-partitioned by (year, customer) into ``buckets``
-    partitions, so each task writes one file per bucket and year instead of
-    one per bucket, year and input split.
+    Rows are first hash-partitioned by customer_id into exactly ``buckets``
+    partitions. That is the same hash and modulus as the bucket id, so each
+    task holds one bucket and writes one file per year, instead of every task
+    writing a file for nearly every (year, bucket). Size ``buckets`` so that
+    one bucket fits a task (about 1 GB of orders per bucket).
     """
     laid_out = orders.select(*S.ORDER_COLUMNS, F.year("order_date").alias("order_year"))
     name = _table_name(target)
     (
-        laid_out.repartition(buckets, "order_year", "customer_id")
+        laid_out.repartition(buckets, "customer_id")
         .write.mode("overwrite")
         .format("parquet")
         .option("path", target)
