@@ -3,6 +3,8 @@ publish the results as plain Parquet tables any reporting tool can read."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,19 @@ from orderlens.plans import dashboard, quality, sales
 from orderlens.sources.sinks import replace_table, write_report
 
 
+REPORT_WRITERS = 4
+
+
+def write_reports(reports: dict[str, DataFrame], folder: str, writers: int = REPORT_WRITERS) -> dict[str, int]:
+    """Write each report to ``folder/<name>`` and return the rows stored per
+    report. The reports are independent jobs, each small next to the
+    cluster, so they are submitted from ``writers`` threads at once and share
+    the executors instead of queueing one after another."""
+    with ThreadPoolExecutor(max_workers=writers) as pool:
+        pending = {name: pool.submit(write_report, df, f"{folder}/{name}") for name, df in reports.items()}
+        return {name: job.result() for name, job in pending.items()}
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), "report string, row_count bigint")
 
@@ -29,10 +44,7 @@ def dashboard_datasets(customers: DataFrame, orders: DataFrame, filters: DataFra
 def publish_reports(customers: DataFrame, orders: DataFrame, filters: DataFrame, target: str) -> DataFrame:
     """Write each dashboard dataset to ``target/<report>``, replacing earlier
     copies; one row per report with the number of rows written."""
-    counts = {
-        name: write_report(df, f"{target}/{name}")
-        for name, df in dashboard_datasets(customers, orders, filters).items()
-    }
+    counts = write_reports(dashboard_datasets(customers, orders, filters), target)
     return _counts_frame(customers.sparkSession, counts)
 
 
@@ -44,11 +56,11 @@ def dashboard_refresh(customers: DataFrame, orders: DataFrame, filters: DataFram
     spark = customers.sparkSession
     views = [dashboard.View()] + dashboard.read_views(filters)
     every = dashboard.view_frame(spark, views).select("filter_id")
+    write_reports({name: dashboard.report_for_views(customers, orders, views, name) for name in dashboard.REPORTS},
+                  target)
     results = []
     for name in dashboard.REPORTS:
-        path = f"{target}/{name}"
-        write_report(dashboard.report_for_views(customers, orders, views, name), path)
-        stored = spark.read.parquet(path).groupBy("filter_id").agg(F.count(F.lit(1)).alias("_n"))
+        stored = spark.read.parquet(f"{target}/{name}").groupBy("filter_id").agg(F.count(F.lit(1)).alias("_n"))
         results.append(
             every.join(stored, every["filter_id"].eqNullSafe(stored["filter_id"]), "left").select(
                 every["filter_id"], F.lit(name).alias("report"), F.coalesce(stored["_n"], F.lit(0)).alias("row_count")
@@ -92,8 +104,5 @@ def full_refresh_run(customers: DataFrame, orders: DataFrame, filters: DataFrame
     ``target/reports/<report>``, overwriting earlier results."""
     stored_customers = replace_table(customers, f"{target}/tables/{S.CUSTOMERS}")
     stored_orders = replace_table(orders, f"{target}/tables/{S.ORDERS}")
-    counts = {
-        name: write_report(df, f"{target}/reports/{name}")
-        for name, df in all_reports(stored_customers, stored_orders, filters).items()
-    }
+    counts = write_reports(all_reports(stored_customers, stored_orders, filters), f"{target}/reports")
     return _counts_frame(customers.sparkSession, counts)
