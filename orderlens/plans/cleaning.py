@@ -21,8 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens import schema as S
+from orderlens.storage import materialize
 
 LABEL_COLUMNS = ["product_category", "payment_method", "order_status", "shipping_method", "sales_channel"]
+# Label maps up to this many rows (all columns together) are broadcast into
+# the order rows; larger ones are joined with a shuffle.
+MAX_BROADCAST_LABELS = 200_000
 
 
 def _tidy(c: Column) -> Column:
@@ -33,9 +37,17 @@ def _tidy(c: Column) -> Column:
 def canonical_labels(orders: DataFrame, column: str) -> DataFrame:
     """``(_fold, _canonical)``: for each case-folded label, its most frequent
     tidy spelling. One row per distinct label, a small table."""
-    tidy = orders.select(_tidy(F.col(column)).alias("_spelling")).where(F.col("_spelling").isNotNull())
-    counts = tidy.groupBy("_spelling").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(F.lower("_spelling").alias("_fold")).agg(
+    return all_canonical_labels(orders, [column]).drop("_column")
+
+
+def all_canonical_labels(orders: DataFrame, columns: list[str]) -> DataFrame:
+    """``(_column, _fold, _canonical)`` for several label columns, counted in
+    one pass over the orders (each row contributes one spelling per column)."""
+    spellings = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), _tidy(F.col(c)).alias("_spelling"))
+                                    for c in columns]))
+    tidy = orders.select(spellings.alias("_s")).select("_s.*").where(F.col("_spelling").isNotNull())
+    counts = tidy.groupBy("_column", "_spelling").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy("_column", F.lower("_spelling").alias("_fold")).agg(
         F.max_by("_spelling", F.struct("_n", F.lit(0) - F.length("_spelling"), F.col("_spelling"))).alias(
             "_canonical"
         )
@@ -44,8 +56,11 @@ def canonical_labels(orders: DataFrame, column: str) -> DataFrame:
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     cleaned = orders.where(F.col("quantity").isNull() | (F.col("quantity") > 0))
+    every_label = materialize(all_canonical_labels(orders, LABEL_COLUMNS))
+    small = every_label.count() <= MAX_BROADCAST_LABELS
     for column in LABEL_COLUMNS:
-        labels = canonical_labels(orders, column)
+        labels = every_label.where(F.col("_column") == column).drop("_column")
+        labels = F.broadcast(labels) if small else labels
         cleaned = (
             cleaned.withColumn("_fold", F.lower(_tidy(F.col(column))))
             .join(labels, "_fold", "left")
