@@ -238,3 +238,19 @@ def test_apply_defaults(spark, sf_odd):
     assert {r[0] for r in filled.select("discount_percent").distinct().collect()} == {Decimal("0.00")}
     with pytest.raises(ValueError):
         apply_defaults(orders.drop("order_id"))
+
+
+def _filter_conditions(df, capsys) -> list[str]:
+    capsys.readouterr()
+    df.explain("formatted")
+    plan = capsys.readouterr().out
+    return [line for line in plan.splitlines() if line.strip().startswith("Condition :")]
+
+
+@pytest.mark.parametrize("job", [loads.load_order_exports, loads.check_types, loads.load_customer_exports])
+def test_fit_filters_do_not_repeat_the_record_split(spark, sf_small, capsys, job):
+    """Filters on the parse verdict must stay above the parsing, so that each
+    record is split and converted once rather than once per field in a filter."""
+    conditions = _filter_conditions(job(read_csv_records(spark, sf_small)), capsys)
+    assert conditions
+    assert not [c for c in conditions if "split(" in c or "RLIKE" in c]
