@@ -10,6 +10,7 @@ result equals encoding the whole text.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -77,3 +78,9 @@ class WordEncoder:
                 ids = self._whole(text)
             out.append(np.frombuffer(ids, dtype="<u4"))
         return out
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps its words from task to task."""
+    return WordEncoder(definition)

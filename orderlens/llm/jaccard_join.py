@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.store import slices, stored
-from orderlens.llm.words import WordHashes, runs
+from orderlens.llm.words import worker_hashes, runs
 from orderlens.operators.components import components_of_edges
 
 SHINGLE_WORDS = 5
@@ -46,7 +46,7 @@ def shingle_sets(docs: DataFrame, samples: int) -> DataFrame:
     factors = (np.random.default_rng(11).integers(0, 1 << 31, (samples, 2), np.uint32) * 2 + 1).astype(np.uint32)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = worker_hashes()
         for batch in slices(batches):
             rows = []
             for text in batch["text"].to_pylist():

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.encoding import WordEncoder
+from orderlens.llm.encoding import worker_encoder
 from orderlens.llm.store import slices, stored
 
 #: Lengths count in multiples of this many tokens when items are matched.
@@ -170,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 102
     definition = spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(definition.value), TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         full = 0
         for batch in slices(batches):

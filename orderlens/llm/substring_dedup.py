@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.store import slices, stored
-from orderlens.llm.words import WordHashes, mix, runs
+from orderlens.llm.words import worker_hashes, mix, runs
 
 WINDOW, HALF = 20, 10
 #: The sketch has 2**MIN_BITS to 2**MAX_BITS cells, of which one bit each is broadcast.
@@ -45,7 +45,7 @@ def repeated_cells(docs: DataFrame, bits: int) -> bytes:
     per_part = 1 << bits - int(math.log2(PARTS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, gathered, size = WordHashes(), [], 0
+        known, gathered, size = worker_hashes(), [], 0
 
         def flush() -> pa.RecordBatch:
             cells, counts = np.unique(np.concatenate(gathered), return_counts=True)
@@ -86,7 +86,7 @@ def repeated_windows(docs: DataFrame, bits: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, bits))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sketch, gathered, size = WordHashes(), np.frombuffer(shared.value, np.uint8), [], 0
+        known, sketch, gathered, size = worker_hashes(), np.frombuffer(shared.value, np.uint8), [], 0
 
         def flush() -> pa.RecordBatch:
             one, two, doc, at, key = (np.concatenate(c) for c in zip(*gathered))

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.encoding import WordEncoder
+from orderlens.llm.encoding import worker_encoder
 from orderlens.llm.store import FileWriter, make_folder, slices, stored
 
 MAGIC = b"WVMX0001"
@@ -167,7 +167,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(definition.value), TaskContext.get().partitionId()
         keys, arrays, tokens, number = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
