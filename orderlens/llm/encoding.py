@@ -10,6 +10,7 @@ result equals encoding the whole text.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,7 @@ import regex
 #: The split pattern of byte-level BPE.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Distinct words and pieces remembered by one worker (about 200 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -54,7 +55,7 @@ class WordEncoder:
         fresh = list(set().union(*cut).difference(words))
         if fresh:
             found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(fresh, found))
+            words.update((w, array("I", e.ids).tobytes()) for w, e in zip(fresh, found))
         self.pieces.update((p, b"".join(map(words.__getitem__, c))) for p, c in zip(own, cut))
 
     def _whole(self, text: str) -> bytes:
