@@ -33,6 +33,9 @@ SHINGLE_WORDS = 5
 DEPTH = 2
 SMALL_BUCKET = 64
 BLOCK = 256
+#: Share of sampled tokens that two sets must have in common to be compared in
+#: full. Of pairs at a similarity of 0.8 about one in two thousand has less.
+LIKELY = 0.4
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
@@ -80,20 +83,22 @@ def split_buckets(classes: DataFrame, rounds: int, depth: int) -> DataFrame:
     return stored(done, "jaccard_members")
 
 
-def compare(tokens: list[np.ndarray], met: np.ndarray, copies: np.ndarray, run: int, side: np.ndarray | None,
-            threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def compare(tokens: list[np.ndarray], picks: np.ndarray, met: np.ndarray, copies: np.ndarray, run: int,
+            side: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links per set (in documents) and the first set each one is connected
     with, among pairs that haven't met before ``run``. With ``side`` only pairs
     of different sides are compared."""
     m = len(tokens)
     sizes = np.array([len(t) for t in tokens])
     links, label = np.zeros(m, np.int64), np.arange(m)
-    flat = np.unique(np.concatenate(tokens), return_inverse=True)[1].ravel() if m > 2 else None
-    ends = np.cumsum(sizes)
-    mark = np.zeros(int(flat.max()) + 1, np.int32) if m > 2 else None
+    words, flat = np.unique(np.concatenate(tokens), return_inverse=True)
+    table = np.full((m, sizes.max()), len(words), np.int32)
+    table[np.arange(sizes.max()) < sizes[:, None]] = flat.ravel()
+    mark = np.zeros(len(words) + 1, np.uint8)
     for i in range(m - 1):
         rest = np.arange(i + 1, m)
         able = np.minimum(sizes[i], sizes[rest]) >= threshold * np.maximum(sizes[i], sizes[rest]) - 1e-9
+        able &= (picks[i] == picks[rest]).mean(1) >= LIKELY
         if run:
             able &= ~((met[i, :run] == met[rest, :run]) & (met[i, :run] != 0)).any(1)
         if side is not None:
@@ -101,13 +106,10 @@ def compare(tokens: list[np.ndarray], met: np.ndarray, copies: np.ndarray, run:
         rest = rest[able]
         if not len(rest):
             continue
-        if m > 2:
-            own = flat[ends[i] - sizes[i] : ends[i]]
-            mark[own] = 1
-            shared = np.array([mark[flat[ends[j] - sizes[j] : ends[j]]].sum() for j in rest])
-            mark[own] = 0
-        else:
-            shared = np.array([len(np.intersect1d(tokens[0], tokens[1], assume_unique=True))])
+        own = table[i, : sizes[i]]
+        mark[own] = 1
+        shared = mark[table[rest, : sizes[rest].max()]].sum(1, dtype=np.int64)
+        mark[own] = 0
         alike = rest[shared >= threshold * (sizes[i] + sizes[rest] - shared) - 1e-9]
         if len(alike):
             links[i] += copies[alike].sum()
@@ -143,7 +145,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     tasks = (members.join(new, "path").withColumn("mine", mine)
              .select("run", "path", "row", "mine", pairs.alias("pair")).select("run", "path", "row", "mine", "pair.*"))
     met = members.groupBy("row").agg(F.collect_list(F.struct("run", "path")).alias("met"))
-    involved = stored(met.join(classes.select("row", "set_key", "copies"), "row"), "jaccard_involved")
+    involved = stored(met.join(classes.select("row", "set_key", "copies", "picks"), "row"), "jaccard_involved")
     loaded = tasks.join(involved.join(sets.select("row", "tokens"), "row"), "row")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +159,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
                 for m in r["met"]:
                     seen[i, m["run"]] = m["path"]
             side = None if group[1] == group[2] else np.array([r["mine"] for r in rows])
-            links, label = compare([np.frombuffer(r["tokens"], np.uint32) for r in rows], seen,
-                                   np.array([r["copies"] for r in rows]), rows[0]["run"], side, threshold)
+            links, label = compare([np.frombuffer(r["tokens"], np.uint32) for r in rows],
+                                   np.array([r["picks"] for r in rows]), seen, np.array([r["copies"] for r in rows]), rows[0]["run"], side, threshold)
             out.extend((rows[i]["set_key"], int(links[i]), rows[label[i]]["set_key"]) for i in np.flatnonzero(links))
 
         for batch in slices(batches, 200):
