@@ -86,13 +86,14 @@ def sampled_executive_kpis(orders: DataFrame, fraction: float = 0.01, seed: int
 
     Totals (orders, revenue) are scaled by ``1 / fraction``; the distinct buyer
     count is the sample's own, a lower bound; the mean order value (of non-zero
-    totals) and the return and cancellation rates are the sample's. Spark
-    seeds each partition's sampler from ``seed`` and the partition number, so
-    the same seed over the same files gives the same figures.
+    totals) and the return and cancellation rates are the sample's. A hash of
+    ``seed`` and the row decides, so the same seed and rows give the same
+    figures, however the table is split; equal rows share their fate.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    sample = orders.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *orders.columns), F.lit(1 << 40))
+    sample = orders.where(draw < int(fraction * (1 << 40)))
     nonzero = F.when(F.col("total_amount") != 0, F.col("total_amount"))
     agg = sample.agg(
         F.count(F.lit(1)).alias("_n"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens import schema as S
+from orderlens.functions.times import wall_clock
 from orderlens.functions.exact import count_where, percent, rounded_ratio, sql_percent, sql_rounded_ratio
 from orderlens.operators.selection import kth_smallest
 
@@ -124,7 +125,7 @@ def order_status_as_of(events: DataFrame, as_of: dt.datetime = AS_OF_DEFAULT) ->
     """Each order's status at ``as_of``: the latest change (by change time,
     then event id) among those changed and received by then, null statuses
     ignored."""
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    moment = wall_clock(as_of)
     known = events.where(
         F.col("status").isNotNull() & (F.col("changed_at") <= moment) & (F.col("received_at") <= moment)
     )
@@ -274,7 +275,7 @@ def sla_breach_orders(events: DataFrame, limit: dt.timedelta = dt.timedelta(days
     cancelled = F.col("_cancelled_at").isNotNull() & (
         F.col("delivered_at").isNull() | (F.col("_cancelled_at") < F.col("delivered_at"))
     )
-    moment = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.lit(None).cast("timestamp_ntz")
+    moment = wall_clock(as_of) if as_of is not None else F.lit(None).cast("timestamp_ntz")
     end = F.coalesce(F.col("delivered_at"), moment)
     over = _micros(F.col("started_at"), end) - F.lit(limit_micros)
     return per_order.where(~cancelled & (over > 0)).select(

@@ -8,7 +8,7 @@ next successful refresh replaces.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
 
 
 def _table_name(target: str) -> str:
-    return "orders_layout_" + re.sub(r"[^0-9A-Za-z]+", "_", target).strip("_")[-80:]
+    """A name of its own for every target, however long the path."""
+    return "orders_layout_" + hashlib.sha256(target.encode()).hexdigest()[:32]
 
 
 def write_orders_layout(orders: DataFrame, target: str, buckets: int = DEFAULT_ORDER_BUCKETS) -> DataFrame:

@@ -8,17 +8,17 @@ time zone, and mapped back for output.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = dt.datetime(1970, 1, 1)
+from orderlens.functions.times import wall_clock
+
+_EPOCH = "1970-01-01 00:00:00"
 
 
-def as_instant(wall_clock: Column) -> Column:
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), wall_clock))
+def as_instant(local: Column) -> Column:
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), local))
 
 
 def as_wall_clock(instant: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
