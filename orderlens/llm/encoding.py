@@ -1,24 +1,22 @@
 """Token ids of whole texts, computed inside Spark's Python workers.
 
-A byte-level BPE tokenizer first cuts a text into words (by its split pattern)
-and then encodes each word on its own. Most words of a corpus have been seen
-before, so a worker remembers the ids of the words and of the blank-separated
-pieces it has met, and the ``tokenizers`` library encodes only new words. The
-result equals encoding the whole text.
+A byte-level BPE tokenizer never joins a blank to the letters before it, so the
+pieces of a text between its blanks can be encoded one by one. Most pieces of a
+corpus have been seen before: a worker remembers their ids, and the
+``tokenizers`` library encodes only new ones. The result equals encoding the
+whole text.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: The split pattern of byte-level BPE.
-WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Distinct words and pieces remembered by one worker (about 200 bytes each).
+#: Distinct pieces remembered by one worker (about 200 bytes each).
 REMEMBERED = 2_000_000
 
 
@@ -42,46 +40,65 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
-        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.line_end = self._ids(["\n"])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in found]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of pieces, each of which follows a blank. A blank
-        before white space or at the end belongs to that white space, so such
-        a piece has no ids of its own."""
-        words = self.words
-        own = [p for p in pieces if p and not p[0].isspace()]
-        cut = [WORD.findall(" " + p) for p in own]
-        fresh = list(set().union(*cut).difference(words))
-        if fresh:
-            found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            words.update((w, array("I", e.ids).tobytes()) for w, e in zip(fresh, found))
-        self.pieces.update((p, b"".join(map(words.__getitem__, c))) for p, c in zip(own, cut))
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        """Remember the ids of pieces, each of which follows a blank. Those
+        without a line end are encoded as the lines of one text, which is
+        faster than one by one: only the line ends have the id of a line end."""
+        lines = [p for p in pieces if "\n" not in p and not p[-1].isspace()]
+        if lines:
+            ids = self._ids([" " + "\n ".join(lines)])[0]
+            ends = np.flatnonzero(ids == self.line_end[0])
+            if len(self.line_end) == 1 and len(ends) == len(lines) - 1:
+                data, starts = ids.tobytes(), [0, *(4 * ends + 4).tolist()]
+                self.pieces.update((p, data[a:b]) for p, a, b in zip(lines, starts, [*(4 * ends).tolist(), len(data)]))
+        others = [p for p in pieces if p not in self.pieces]
+        if others:
+            self.pieces.update((p, ids.tobytes()) for p, ids in zip(others, self._ids([" " + p for p in others])))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One ``uint32`` array per text; null and empty texts have no ids."""
-        if len(self.words) + len(self.pieces) > self.remembered:
-            self.words.clear()
+        if not texts:
+            return []
+        if len(self.pieces) > self.remembered:
             self.pieces.clear()
-        cut = [t.split(" ") if t else [""] for t in texts]
-        fresh = set().union(*(c[1:] for c in cut)).difference(self.pieces)
-        if fresh:
-            self._learn(list(fresh))
-        known = self.pieces.__getitem__
-        out = []
-        for text, pieces in zip(texts, cut):
-            try:
-                ids = self._whole(pieces[0]) + b"".join(map(known, pieces[1:]))
-            except KeyError:
-                ids = self._whole(text)
-            out.append(np.frombuffer(ids, dtype="<u4"))
-        return out
+        cut = pc.split_pattern(pa.array([t or "" for t in texts], pa.large_string()), " ")
+        starts = cut.offsets.to_numpy()
+        found = cut.flatten().dictionary_encode()
+        distinct, codes = found.dictionary.to_pylist(), found.indices.to_numpy().copy()
+
+        # A blank before white space or at the end belongs to that white space; such texts are encoded whole.
+        ids = list(map(self.pieces.get, distinct))
+        unknown = [k for k, i in enumerate(ids) if i is None]
+        joins = np.zeros(len(distinct), bool)
+        joins[[k for k in unknown if not distinct[k] or distinct[k][0].isspace()]] = True
+        self._learn([distinct[k] for k in unknown if not joins[k]])
+        for k in unknown:
+            ids[k] = self.pieces.get(distinct[k], b"")
+        broken = joins[codes]
+        broken[starts[:-1]] = False
+        whole = np.add.reduceat(broken, starts[:-1], dtype=np.int64) > 0
+
+        # The first piece of a text follows no blank and has ids of its own.
+        firsts = self._ids([(t or "") if w else (t or "").split(" ", 1)[0] for t, w in zip(texts, whole.tolist())])
+        codes[starts[:-1]] = np.arange(len(distinct), len(distinct) + len(texts))
+        ids += [f.tobytes() for f in firsts]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        at = np.cumsum(lengths) - lengths
+        taken = lengths[codes]
+        taken[np.repeat(whole, np.diff(starts)) & (codes < len(distinct))] = 0
+        ends = np.cumsum(taken)
+        places = np.repeat(at[codes] - ends + taken, taken) + np.arange(ends[-1])
+        return np.split(np.frombuffer(b"".join(ids), "<u4")[places], ends[starts[1:-1] - 1])
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> WordEncoder:
-    """The encoder of this worker process, which keeps its words from task to task."""
+    """The encoder of this worker process, which keeps its pieces from task to task."""
     return WordEncoder(definition)
