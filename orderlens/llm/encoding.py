@@ -10,14 +10,17 @@ whole text.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct pieces remembered by one worker (about 200 bytes each).
-REMEMBERED = 2_000_000
+#: Distinct pieces remembered by one worker (about 250 bytes each).
+REMEMBERED = 1_200_000
+#: Bytes of text encoded together; more share more pieces and take more memory.
+TOGETHER = 4 << 20
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -29,6 +32,16 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = TOGETHER) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 class WordEncoder:
     """Encodes texts to arrays of ids with a byte-level BPE tokenizer. Strings
     of special tokens that occur in a text are ordinary text."""
@@ -40,7 +53,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
+        #: Pieces met lately, and those met before them, which go when these are half of what is remembered.
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.line_end = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -66,8 +81,8 @@ class WordEncoder:
         """One ``uint32`` array per text; null and empty texts have no ids."""
         if not texts:
             return []
-        if len(self.pieces) > self.remembered:
-            self.pieces.clear()
+        if len(self.pieces) > self.remembered // 2:
+            self.older, self.pieces = self.pieces, {}
         cut = pc.split_pattern(pa.array([t or "" for t in texts], pa.large_string()), " ")
         starts = cut.offsets.to_numpy()
         found = cut.flatten().dictionary_encode()
@@ -75,7 +90,13 @@ class WordEncoder:
 
         # A blank before white space or at the end belongs to that white space; such texts are encoded whole.
         ids = list(map(self.pieces.get, distinct))
-        unknown = [k for k, i in enumerate(ids) if i is None]
+        unknown = []
+        for k in [k for k, i in enumerate(ids) if i is None]:
+            ids[k] = self.older.get(distinct[k])
+            if ids[k] is None:
+                unknown.append(k)
+            else:
+                self.pieces[distinct[k]] = ids[k]
         joins = np.zeros(len(distinct), bool)
         joins[[k for k in unknown if not distinct[k] or distinct[k][0].isspace()]] = True
         self._learn([distinct[k] for k in unknown if not joins[k]])

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.encoding import worker_encoder
+from orderlens.llm.encoding import text_slices, worker_encoder
 from orderlens.llm.store import slices, stored
 
 #: Lengths count in multiples of this many tokens when items are matched.
@@ -173,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 102
         encoder, part = worker_encoder(definition.value), TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         full = 0
-        for batch in slices(batches):
+        for batch in text_slices(batches):
             rows = []
             for key, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 ids = np.append(ids, np.uint32(end_id))

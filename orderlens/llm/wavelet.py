@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.encoding import worker_encoder
+from orderlens.llm.encoding import text_slices, worker_encoder
 from orderlens.llm.store import FileWriter, make_folder, slices, stored
 
 MAGIC = b"WVMX0001"
@@ -50,9 +50,9 @@ class WaveletMatrix:
         for shift in reversed(range(max(1, int(len(alphabet) - 1).bit_length()))):
             ones = (codes >> shift & 1).astype(bool)
             planes.append(np.packbits(ones))
-            left = codes[~ones]
+            left = np.flatnonzero(~ones)
             zeros.append(len(left))
-            codes = np.concatenate([left, codes[ones]])
+            codes = np.concatenate([codes.take(left), codes.take(np.flatnonzero(ones))])
         return cls(len(ids), alphabet, planes, zeros)
 
     def decode(self) -> np.ndarray:
@@ -61,8 +61,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.length).view(bool)
             z, above = self.zeros[level], np.empty_like(codes)
-            above[~ones] = codes[:z]
-            above[ones] = codes[z:] | codes.dtype.type(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = codes[:z]
+            above[np.flatnonzero(ones)] = codes[z:] | codes.dtype.type(1 << (len(self.planes) - 1 - level))
             codes = above
         return self.alphabet[codes] if self.length else np.zeros(0, "<u4")
 
@@ -179,7 +179,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 [{"file": name, "part": part, "number": number, "docs": len(keys), "tokens": tokens}])
 
         end = np.array([end_id], "<u4")
-        for batch in slices(batches):
+        for batch in text_slices(batches):
             for key, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 keys.append(key)
                 arrays.append(np.concatenate([ids, end]))
@@ -190,7 +190,9 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if keys:
             yield close()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Spark samples the range's keys on the driver, so whole texts stay out of them; a text's start orders as it does.
+    dealt = docs.select("doc_id", "text").repartitionByRange("doc_id", F.substring("text", 1, 32))
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
     return stored(ordered.mapInArrow(write, "file string, part long, number long, docs long, tokens long"),
                   "token_shards")
 
