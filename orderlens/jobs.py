@@ -299,7 +299,7 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_file_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    target = target or workspace(spark, "validated_load")
+    target = target or fresh_workspace(spark, "validated_load")
     return loads.validated_file_load(read_csv_records(spark, data_dir), target)
 
 

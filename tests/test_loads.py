@@ -193,6 +193,27 @@ def test_validated_and_quarantine_loads(spark):
     assert spark.read.parquet(f"{target}/shop_orders").count() == 4
 
 
+def test_validated_load_adds_to_filled_tables(spark):
+    first, repeat, more = (f"customers_export_2025-0{m}-01_000.csv" for m in (1, 2, 3))
+    orders = "orders_batch_000_00.csv"
+    target = tempfile.mkdtemp()
+
+    def load(*rows):
+        numbered = [(i, *row) for i, row in enumerate(rows, 1)]
+        result = loads.validated_file_load(_records(spark, numbered), target).collect()
+        stored = spark.read.parquet(f"{target}/shop_customers").collect()
+        return {r.file_name: (r.bad_records, r.loaded) for r in result}, sorted(r.customer_id for r in stored)
+
+    assert load((first, 1, CUSTOMER_HEADER), (first, 2, _customer(1))) == ({first: (0, True)}, [1])
+    assert load((repeat, 1, CUSTOMER_HEADER), (repeat, 2, _customer(1)), (repeat, 3, _customer(2))) == (
+        {repeat: (1, False)}, [1])
+    assert load((more, 1, CUSTOMER_HEADER), (more, 2, _customer(3)),
+                (orders, 1, ORDER_HEADER), (orders, 2, _order(10, 1)), (orders, 3, _order(11, 3))) == (
+        {more: (0, True), orders: (0, True)}, [1, 3])
+    assert spark.read.parquet(f"{target}/shop_orders").count() == 2
+    assert spark.read.parquet(f"{target}/file_outcomes").count() == 4
+
+
 def test_incremental_load_is_independent_of_stops(spark, sf_odd):
     records = read_csv_records(spark, sf_odd)
     once = rows_of(loads.incremental_order_load(records, tempfile.mkdtemp()))
