@@ -1,10 +1,9 @@
 """Streaming jobs over the order status change feed.
 
-Feed files land in a folder in the order the feed received them. Redelivered
-events are identical rows (same event_id and received_at), so de-duplication
-keys on (event_id, received_at) under a short watermark on received_at: its
-state only spans the redelivery window, and every first copy is passed on at
-once.
+Feed files land in a folder, mostly in the order the feed received them, and a
+file may land any time later. Redelivered events are identical rows, so a copy
+of an event has the same receiving time. No job that must keep every event uses
+a watermark, which would drop the events of a late file.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens import schema as S
+from orderlens.functions.times import wall_clock
 from orderlens.sources import merge
 from orderlens.streaming.timefmt import as_instant, as_wall_clock
 
-REDELIVERY_WINDOW = "1 hour"
 DEFAULT_LATENESS = dt.timedelta(hours=24)
 
 
@@ -31,14 +30,30 @@ def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = No
     return reader.parquet(source)
 
 
-def unique_events(feed: DataFrame) -> DataFrame:
-    """Each event once, as received, in all six feed columns."""
-    keyed = feed.withColumn("_received", as_instant(F.col("received_at")))
-    return (
-        keyed.withWatermark("_received", REDELIVERY_WINDOW)
-        .dropDuplicates(["event_id", "_received"])
-        .drop("_received")
-    )
+def read_unique_events(spark: SparkSession, target: str) -> DataFrame:
+    """The events that ``start_feed_dedup`` has stored, in all six feed columns."""
+    return spark.read.schema(S.STATUS_EVENT_SCHEMA).parquet(target).select(*S.STATUS_EVENT_SCHEMA.names)
+
+
+def store_new_events(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Store the events of a batch that no earlier batch stored.
+
+    Each batch has its own folder and replaces it as a whole, so a repeated
+    batch leaves the same table. Copies of an event have the same receiving
+    time, so only stored events within the batch's receiving times are compared;
+    Parquet statistics skip the others' files."""
+    events = batch.dropDuplicates(["event_id"])
+    stored = merge.read_stored(batch.sparkSession, target)
+    if stored is not None:
+        first, last = batch.agg(
+            F.min("received_at").cast("string"), F.max("received_at").cast("string")
+        ).first()
+        within = F.col("received_at").isNull()
+        if first is not None:
+            within = within | F.col("received_at").between(wall_clock(first), wall_clock(last))
+        known = stored.where((F.col("batch") < batch_id) & within).select("event_id")
+        events = events.join(known, "event_id", "left_anti").select(*S.STATUS_EVENT_SCHEMA.names)
+    events.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, **sink) -> StreamingQuery:
@@ -52,10 +67,14 @@ def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, **sin
 def start_feed_dedup(spark: SparkSession, source: str, target: str, checkpoint: str,
                      available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Write every event of the feed exactly once to the Parquet table
-    ``target``. The file sink commits each batch through the checkpoint's
-    log, so a restart neither loses nor repeats rows."""
-    events = unique_events(read_feed(spark, source, files_per_batch))
-    return _start(events, checkpoint, "append", available_now, path=target)
+    ``target`` (see ``read_unique_events``), however late its file lands. The
+    stored events themselves tell which ones are known, so the stream keeps no
+    state, and a restart neither loses nor repeats rows."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_new_events(batch, batch_id, target)
+
+    return _start(read_feed(spark, source, files_per_batch), checkpoint, "append", available_now, batch=store)
 
 
 def counted_changes(events: DataFrame, lateness: dt.timedelta) -> DataFrame:
@@ -113,11 +132,11 @@ def current_status(feed: DataFrame) -> DataFrame:
     """Running per-order status: the event with the greatest change time (ties:
     greatest event id) among distinct non-null-status events, their number and
     the latest receipt. Late events are never dropped; state is kept per
-    order."""
-    known = unique_events(feed).where(F.col("status").isNotNull())
+    order and holds its event ids, which tells redelivered events apart."""
+    known = feed.where(F.col("status").isNotNull())
     return known.groupBy("order_id").agg(
         F.max_by(F.struct("status", "changed_at"), F.struct("changed_at", "event_id")).alias("_w"),
-        F.count(F.lit(1)).alias("events"),
+        F.size(F.collect_set("event_id")).cast("bigint").alias("events"),
         F.max("received_at").alias("last_received_at"),
     ).select(
         "order_id",
