@@ -2,6 +2,7 @@
 same records."""
 
 import datetime as dt
+import itertools
 import re
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -251,6 +252,35 @@ def test_customer_upsert_and_history_one_by_one_equal_all_at_once(spark, sf_odd)
     assert len(current) == len({r[0] for r in history_once})
 
 
+def test_files_of_one_export_may_come_in_any_order(spark):
+    # Made-up exports: two files share a date, and each holds a record of customer 1.
+    files = {
+        "customers_export_2025-01-01_1.csv": [_customer(1, "Bronze"), _customer(2, "Bronze")],
+        "customers_export_2025-02-01_1.csv": [_customer(9), _customer(1, "Bronze"), _customer(2, "Silver")],
+        "customers_export_2025-02-01_2.csv": [_customer(1, "Gold"), _customer(3, "Gold")],
+    }
+    records = {
+        name: _records(spark, [(0, name, i + 1, t) for i, t in enumerate([CUSTOMER_HEADER, *lines])])
+        for name, lines in files.items()
+    }
+    results = []
+    for order in itertools.permutations(files):
+        customers, history = tempfile.mkdtemp(), tempfile.mkdtemp()
+        for name in order:
+            current = loads.customer_export_upsert(records[name], customers)
+            periods = loads.customer_tier_history(records[name], history)
+        results.append((rows_of(current), rows_of(periods)))
+    assert all(r == results[0] for r in results)
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    assert sorted(tuple(r) for r in periods.collect()) == [
+        (1, "Bronze", first, None, True),
+        (2, "Bronze", first, second, False),
+        (2, "Silver", second, None, True),
+        (3, "Gold", second, None, True),
+        (9, "Gold", second, None, True),
+    ]
+
+
 def test_apply_defaults(spark, sf_odd):
     orders = read_orders(spark, sf_odd)
     assert rows_of(apply_defaults(orders)) == rows_of(orders)
