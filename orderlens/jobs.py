@@ -241,9 +241,9 @@ def replace_table(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def write_orders_layout(spark: SparkSession, data_dir: str, target: str | None = None,
-                        buckets: int = sinks.DEFAULT_ORDER_BUCKETS) -> DataFrame:
+                        partitions: int | None = None) -> DataFrame:
     target = target or workspace(spark, "orders_layout")
-    return sinks.write_orders_layout(read_orders(spark, data_dir), target, buckets)
+    return sinks.write_orders_layout(read_orders(spark, data_dir), target, partitions)
 
 
 def order_fulfillment_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,9 +352,15 @@ def return_risk_model(spark: SparkSession, data_dir: str, target: str | None = N
     return models.return_risk_scores(model, orders)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str,
-                     horizon_days: int = models.CHURN_HORIZON_DAYS) -> DataFrame:
-    scores, _ = models.churn_prediction(read_customers(spark, data_dir), read_orders(spark, data_dir), horizon_days)
+def churn_prediction(spark: SparkSession, data_dir: str, horizon_days: int = models.CHURN_HORIZON_DAYS,
+                     target: str | None = None) -> DataFrame:
+    """Score every buyer and keep how well the model did on held-out customers
+    (``target/quality``, one row)."""
+    target = target or fresh_workspace(spark, "churn")
+    scores, quality = models.churn_prediction(
+        read_customers(spark, data_dir), read_orders(spark, data_dir), horizon_days
+    )
+    sinks.replace_table(spark.createDataFrame([quality], models.CHURN_QUALITY_SCHEMA), f"{target}/quality")
     return scores
 
 

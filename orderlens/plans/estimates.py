@@ -10,15 +10,15 @@ group and task, however many orders a group holds:
 * order-value quantiles use Greenwald-Khanna summaries (``percentile_approx``),
   whose size grows with the accuracy, not with the rows, and which return
   values that occur in the data;
-* frequent products keep one counter per product in Spark's aggregation, which
-  spills to disk when a task's share of memory is full; the counts are exact,
-  which meets any error bound an estimate would have;
+* frequent products come from a frequent-items sketch (``approx_top_k``) of
+  bounded size, and only the few candidates it finds are then counted;
 * sampled KPIs read a Bernoulli sample, reproducible for a given seed and
   input layout.
 """
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -68,13 +68,21 @@ def approx_top_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Products (category and name as written, null included) that make up at
     least ``share`` of all order rows, repeats counted, with their row counts.
 
-    The threshold is compared exactly: ``rows >= share * N`` with ``share`` as
-    a decimal, so a product at exactly the threshold is reported.
-    """
-    # The table's size is one number, counted first by a scan that reads no
-    # column, and compared as a literal.
-    threshold = Decimal(str(share)) * orders.count()
-    per_product = orders.groupBy("product_category", "product_name").agg(
+    A frequent-items sketch over hashes of the products finds every candidate in
+    memory that depends on ``share`` alone: its estimates never fall below the
+    true counts, and it tracks ten times as many items as can reach the share.
+    Only the candidates' rows are then counted, and ``rows >= share * N`` is
+    compared exactly. ``share`` must be at least 0.0001, which bounds the sketch."""
+    if not 0.0001 <= share <= 1:
+        raise ValueError("share must be between 0.0001 and 1")
+    tracked = math.ceil(10 / share)
+    product = F.xxhash64("product_category", "product_name")
+    sketch = orders.select(product.alias("_product")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(_product, {tracked}, {tracked})").alias("top")
+    ).first()
+    threshold = Decimal(str(share)) * sketch.n
+    candidates = [item["item"] for item in sketch.top or [] if item["count"] >= threshold]
+    per_product = orders.where(product.isin(candidates)).groupBy("product_category", "product_name").agg(
         F.count(F.lit(1)).alias("rows_estimate")
     )
     return per_product.where(F.col("rows_estimate") >= F.lit(threshold))

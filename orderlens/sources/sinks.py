@@ -8,15 +8,11 @@ next successful refresh replaces.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schema as S
 
-DEFAULT_ORDER_BUCKETS = 32
-
 
 def replace_table(df: DataFrame, target: str) -> DataFrame:
     """Replace everything stored at ``target`` with the rows of ``df``
@@ -25,38 +21,26 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
-def _table_name(target: str) -> str:
-    """A name of its own for every target, however long the path."""
-    return "orders_layout_" + hashlib.sha256(target.encode()).hexdigest()[:32]
-
-
-def write_orders_layout(orders: DataFrame, target: str, buckets: int = DEFAULT_ORDER_BUCKETS) -> DataFrame:
+def write_orders_layout(orders: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
     """Store orders for access by customer, date, category and status:
-    partitioned by order year (so year filters prune folders), bucketed by
-    customer_id (so joins and groupings by customer need no shuffle when the
-    other side is bucketed alike) and sorted within files by category and
-    status (so Parquet min/max statistics skip row groups). Every input row is
-    stored once per occurrence, with ``order_year`` added.
-
-    Rows are first hash-partitioned by customer_id into exactly ``buckets``
-    partitions. That is the same hash and modulus as the bucket id, so each
-    task holds one bucket and writes one file per year, instead of every task
-    writing a file for nearly every (year, bucket). Size ``buckets`` so that
-    one bucket fits a task (about 1 GB of orders per bucket).
-    """
+    partitioned by order year (so year filters prune folders), each file holding
+    a range of customers and sorted by category and status (so Parquet min/max
+    statistics skip files and row groups). Every input row is stored once per
+    occurrence, with ``order_year`` added.
+
+    The ranges run over year, customer and order id, so the orders of a customer
+    who holds much of the table are spread over several tasks and files.
+    ``partitions`` defaults to the session's number of shuffle partitions."""
     laid_out = orders.select(*S.ORDER_COLUMNS, F.year("order_date").alias("order_year"))
-    name = _table_name(target)
+    ranges = ["order_year", "customer_id", "order_id"]
+    ranged = laid_out.repartitionByRange(*([partitions] if partitions else []), *ranges)
     (
-        laid_out.repartition(buckets, "customer_id")
+        ranged.sortWithinPartitions("order_year", "product_category", "order_status")
         .write.mode("overwrite")
-        .format("parquet")
-        .option("path", target)
         .partitionBy("order_year")
-        .bucketBy(buckets, "customer_id")
-        .sortBy("product_category", "order_status")
-        .saveAsTable(name)
+        .parquet(target)
     )
-    return orders.sparkSession.table(name)
+    return orders.sparkSession.read.schema(laid_out.schema).parquet(target)
 
 
 def write_report(df: DataFrame, target: str, partition_by: list[str] | None = None) -> int:

@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from orderlens import jobs
+from orderlens import schema as S
 from orderlens.plans import dashboard, workflow
 from orderlens.sources import sinks
 from orderlens.sources.tables import read_customers, read_orders, read_report_filters
@@ -81,7 +82,7 @@ def test_replace_table_replaces_everything(spark, sf_odd):
 
 def test_orders_layout_round_trip(spark, sf_odd):
     target = os.path.join(tempfile.mkdtemp(), "layout")
-    stored = jobs.write_orders_layout(spark, sf_odd, target, buckets=4)
+    stored = jobs.write_orders_layout(spark, sf_odd, target, partitions=4)
     expected = read_orders(spark, sf_odd).selectExpr("*", "year(order_date) AS order_year")
     assert stored.columns == expected.columns
     assert rows_of(stored) == rows_of(expected)
@@ -90,6 +91,17 @@ def test_orders_layout_round_trip(spark, sf_odd):
     assert stored.where("order_year = 2023").count() == expected.where("order_year = 2023").count()
 
 
+def test_orders_layout_spreads_a_hot_customer(spark):
+    target = os.path.join(tempfile.mkdtemp(), "layout")
+    orders = spark.range(4000).selectExpr(
+        "id AS order_id", "IF(id % 2 = 0, 2000, id) AS customer_id", "DATE'2024-05-06' AS order_date",
+        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in S.ORDER_SCHEMA.fields[3:]])
+    stored = sinks.write_orders_layout(orders, target, partitions=8)
+    files = stored.where("customer_id = 2000").selectExpr("input_file_name() AS f").groupBy("f").count().collect()
+    assert sum(r["count"] for r in files) == 2000
+    assert len(files) >= 3
+
+
 def test_publish_and_refresh_store_and_replace(spark, sf_small):
     target = tempfile.mkdtemp()
     c, o, f = (read_customers(spark, sf_small), read_orders(spark, sf_small), read_report_filters(spark, sf_small))

@@ -212,6 +212,17 @@ def test_forecast_learns_month_of_year_profile(spark):
         assert row.forecast_revenue == pytest.approx(1000 + profile[row.month.month - 1], abs=15.0)
 
 
+def test_stray_orders_of_a_new_month_do_not_move_the_forecast(spark):
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=k), 10) for k in range(366)]
+    falling = [(_month(dt.date(2024, 1, 1), t).replace(day=28), 1200 - 100 * t) for t in range(12)]
+    whole = _monthly_orders(spark, {"A": days, "B": falling})
+    stray = _monthly_orders(spark, {"A": days + [(dt.date(2025, 1, 3), 10)], "B": falling})
+    forecast = sorted(map(tuple, models.revenue_forecast(whole).collect()))
+    assert sorted(map(tuple, models.revenue_forecast(stray).collect())) == forecast
+    assert min(r[3] for r in forecast) == 0.0
+    assert models.last_complete_day(stray) == dt.date(2024, 12, 31)
+
+
 def test_backtest_of_linear_series_has_no_error(spark):
     start = dt.date(2023, 1, 1)
     series = {"A": [(_month(start, t), 100 + 10 * t) for t in range(15)]}
