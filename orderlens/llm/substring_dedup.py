@@ -4,7 +4,8 @@ A window is twenty neighbouring words. A first pass adds up, per task, how often
 each run of ten words occurs in a count-min sketch; the merged sketches can only
 overestimate. A window's estimate is the least of its eleven runs', so almost
 every window that is unique is told apart, and none that repeats is lost. A
-second pass hands only the windows estimated as repeated to an exact grouping.
+second pass hands only the windows estimated as repeated to an exact grouping;
+those that a task has already seen earlier need none and go on as whole ranges.
 The words of windows that start earlier elsewhere are then taken out.
 
 The sketch has about one cell for eight characters of text, up to ``MAX_BITS``;
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.store import slices, stored
+from orderlens.llm.store import slices
 from orderlens.llm.words import worker_hashes, mix, runs
 
 WINDOW, HALF = 20, 10
@@ -81,8 +82,19 @@ def repeated_cells(docs: DataFrame, bits: int) -> bytes:
     return b"".join(merged.get(part, bytes(per_part // 8)) for part in range(PARTS))
 
 
+def neighbours(doc: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ranges of neighbouring places in one text: ``doc``, ``key``, first place and number."""
+    order = np.lexsort((at, key, doc))
+    doc, key, at = doc[order], key[order], at[order]
+    apart = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]) | (at[1:] > at[:-1] + 1)
+    first = np.flatnonzero(np.append(True, apart)[: len(at)])
+    last = np.flatnonzero(np.append(apart, True)[: len(at)])
+    return doc[first], key[first], at[first], at[last] - at[first] + 1
+
+
 def repeated_windows(docs: DataFrame, bits: int) -> DataFrame:
-    """``doc_id, text_key, at``: the starts of windows that also start earlier."""
+    """``doc_id, text_key, at, count``: ranges of neighbouring starts of windows
+    that also start earlier."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, bits))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +107,13 @@ def repeated_windows(docs: DataFrame, bits: int) -> DataFrame:
             new = np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1]))
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
             again = (doc != doc[first]) | (at != at[first]) | (key != key[first])
-            send = new | again
-            return pa.RecordBatch.from_arrays([pa.array(c[send]) for c in (one.view(np.int64), two.view(np.int64), doc, at, key, again)],
-                                              names=names)
+            ranges = neighbours(doc[again], key[again], at[again])
+            # A range needs no grouping: without a second hash it stands alone, wherever its first one sends it.
+            alone = mix(ranges[0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + ranges[2].astype(np.uint64))
+            columns = [np.append(one[new], alone).view(np.int64),
+                       pa.array(np.append(two[new], alone).view(np.int64), mask=np.arange(new.sum() + len(alone)) >= new.sum())]
+            columns += [np.append(a[new], b) for a, b in zip((doc, key, at, np.ones(len(at), np.int64)), ranges)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
         for batch in slices(batches):
             for doc, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "text"))):
@@ -118,12 +134,11 @@ def repeated_windows(docs: DataFrame, bits: int) -> DataFrame:
         if size:
             yield flush()
 
-    names = ["one", "two", "doc_id", "at", "text_key", "again"]
-    windows = stored(docs.mapInArrow(find, "one long, two long, doc_id long, at long, text_key long, again boolean"),
-                     "repeated_windows")
+    names = ["one", "two", "doc_id", "text_key", "at", "count"]
+    windows = docs.mapInArrow(find, "one long, two long, doc_id long, text_key long, at long, count long")
     place = Window.partitionBy("one", "two").orderBy("doc_id", "at", "text_key")
-    later = windows.where(~F.col("again")).withColumn("rank", F.rank().over(place)).where("rank > 1")
-    return windows.where("again").select("doc_id", "text_key", "at").unionByName(later.select("doc_id", "text_key", "at"))
+    later = windows.withColumn("rank", F.rank().over(place)).where("rank > 1 OR two IS NULL")
+    return later.select("doc_id", "text_key", "at", "count")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -141,7 +156,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(MAX_BITS, max(MIN_BITS, math.ceil(math.log2(max(1, chars / 8)))))
     later = repeated_windows(rows.select("doc_id", "text_key", "text"), bits)
-    places = later.groupBy("doc_id", "text_key").agg(F.collect_list(F.col("at").cast("int")).alias("places"))
+    ranges = F.struct(F.col("at").cast("int"), F.col("count").cast("int"))
+    places = later.groupBy("doc_id", "text_key").agg(F.collect_list(ranges).alias("places"))
     joined = rows.join(places, ["doc_id", "text_key"], "left").select("doc_id", "no_key", "text", "places")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +167,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 words, kept = split_words(text), None
                 if batch["places"][k].is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    starts = batch["places"][k].values.to_numpy()
+                    starts, counts = (c.to_numpy() for c in batch["places"][k].values.flatten())
                     np.add.at(change, starts, 1)
-                    np.add.at(change, starts + WINDOW, -1)
+                    np.add.at(change, starts + counts - 1 + WINDOW, -1)
                     kept = [w for w, over in zip(words, np.cumsum(change[:-1]).tolist()) if not over]
                 left = words if kept is None else kept
                 out.append((None if no_key else doc, len(words), len(words) - len(left), b" ".join(left).decode()))
