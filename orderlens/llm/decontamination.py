@@ -1,15 +1,14 @@
 """Benchmark passages in a corpus, also with other numbers, names and units.
 
-Texts are brought to templates: numbers, capitalised words and units of
-measure become typed placeholders, punctuation and case go. Every window of
-eight template words of a benchmark item, and every fourth one of a document,
-is hashed, and equal hashes are joined. Matches that lie at one shift between
-item and document belong together; they count if they cover enough of the item
-and if each slot is filled consistently: one value of the item always stands
-for one value in the document, and the other way round.
-
-Everything is built from DataFrame functions. Every fourth window of the
-documents suffices to meet any item of eleven or more words that is there.
+Texts are compared twice: by their words in lower case, and by templates, in
+which numbers, capitalised words and units of measure are one typed placeholder each. Every window of eight words or template
+words is hashed, and equal hashes of item and document are joined.
+
+Matches that lie at one shift between item and document belong together, if each
+slot is filled consistently: one value of the item always stands for one value
+in the document, and the other way round. An item is found if enough of its words are covered.
+
+Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW, STRIDE = 8, 4
-#: Share of an item's windows that must be found.
+WINDOW = 8
+#: Share of an item's words that must be found.
 COVERAGE = 0.6
 #: Units of measure that follow a number.
 UNITS = ("mm|cm|m|km|inch|inches|foot|feet|ft|yards?|miles?|mg|g|kg|grams?|pounds?|lbs?|oz|ounces?|tons?|ml|l|"
          "lit(?:er|re)s?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?")
 SLOTS = ("<num>", "<name>", "<unit>")
+#: Stands in a template for a capitalised word that follows another one.
+GOES_ON = "_"
 
 
 def plain_text(text: Column) -> Column:
@@ -38,46 +39,113 @@ def template_text(plain: Column) -> Column:
     return F.lower(F.regexp_replace(counted, rf"(?<=<num> )(?:{UNITS})(?![^ ])", "<unit>"))
 
 
-def windows(texts: DataFrame, key: str, stride: int) -> DataFrame:
-    """``key, words`` (how many the text has), ``at``, ``hash`` and the plain and
-    template words of each window. Windows of placeholders mostly are left out."""
-    plain = texts.select(key, plain_text(F.col("text")).alias("plain"))
-    split = plain.select(key, F.split("plain", " ").alias("plain"), F.split(template_text(F.col("plain")), " ").alias("template"))
-    starts = F.sequence(F.lit(0), F.size("template") - WINDOW, F.lit(stride))
-    cut = F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.slice("template", i + 1, F.lit(WINDOW)).alias("template"),
-        F.slice("plain", i + 1, F.lit(WINDOW)).alias("plain")))
-    rows = split.where(F.size("template") >= WINDOW).select(key, F.size("template").alias("words"), F.inline(cut))
-    slots = F.size(F.filter("template", lambda w: w.isin(*SLOTS)))
-    return rows.where(slots <= WINDOW // 2).select(key, "words", "at", F.xxhash64("template").alias("hash"), "template", "plain")
+def split_texts(texts: DataFrame, key: str) -> DataFrame:
+    """``key, words, template, starts``: words in lower case, template words, and
+    the place of each template word among the words, with the end as last one."""
+    plain = texts.select(key, F.explode(F.array(plain_text(F.col("text")))).alias("plain"))
+    # Columns that come out of a generator are computed once, whatever later steps filter by.
+    both = F.struct(F.split(F.lower("plain"), " ").alias("words"), F.split(template_text(F.col("plain")), " ").alias("marks"))
+    split = plain.where("plain != ''").select(key, F.explode(F.array(both)).alias("both")).select(key, "both.*")
+    begins = F.filter(F.sequence(F.lit(0), F.size("marks") - 1), lambda i: F.get("marks", i) != GOES_ON)
+    rest = F.struct("words", F.array_remove("marks", GOES_ON).alias("template"),
+                    F.concat(begins, F.array(F.size("words"))).alias("starts"))
+    return split.select(key, F.explode(F.array(rest)).alias("rest")).select(key, "rest.*")
+
+
+def windows(split: DataFrame, keys: list[str], lengths: list[tuple[str, int]]) -> DataFrame:
+    """``keys, hash, templated, length, i`` of each window of ``lengths`` (pairs of
+    a column and how many of its words), ``at`` and ``until`` among the words, and
+    what the window's ``words``, ``template`` and ``starts`` are."""
+    def hashed(column: str, length: int) -> Column:
+        whole = F.col("i") + length <= F.size(column)
+        return F.when(whole, F.xxhash64(F.lit(column), F.slice(column, F.col("i") + 1, F.lit(length))))
+
+    rows = split.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("i"))
+    rows = rows.select("*", F.posexplode(F.array(*(hashed(*pair) for pair in lengths))).alias("which", "hash"))
+    length = F.get(F.array(*(F.lit(n) for _, n in lengths)), F.col("which"))
+    templated = F.get(F.array(*(F.lit(c == "template") for c, _ in lengths)), F.col("which"))
+    at = F.when(templated, F.get("starts", F.col("i"))).otherwise(F.col("i"))
+    until = F.when(templated, F.get("starts", F.col("i") + length)).otherwise(F.col("i") + length)
+    return rows.where("hash is not null").select(
+        *keys, "hash", templated.alias("templated"), length.alias("length"), "i", at.alias("at"), until.alias("until"),
+        F.when(templated, F.slice("words", at + 1, until - at)).alias("words"),
+        F.when(templated, F.slice("template", F.col("i") + 1, length)).alias("template"),
+        F.when(templated, F.slice("starts", F.col("i") + 1, length + 1)).alias("starts"))
+
+
+def slot_value(k: Column) -> Column:
+    """What stands in a window at its template word ``k``."""
+    start = F.get("starts", k)
+    return F.array_join(F.slice("words", start - F.col("at") + 1, F.get("starts", k + 1) - start), " ")
+
+
+def item_windows(benchmark: DataFrame) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """The windows of all items with their slots, and which lengths there are.
+
+    Templates of placeholders mostly are left out: such windows are met by their
+    plain words only. Names at an item's ends may go on in the text around it, so
+    their values are not compared."""
+    split = split_texts(benchmark.where("item_id is not null").select("item_id", "text"), "item_id").select(
+        "*", F.size("words").alias("item_words"), F.size("template").alias("item_template"))
+    own = lambda size: F.lit(WINDOW)
+    sizes = split.select(own("item_words").alias("w"), own("item_template").alias("t")).distinct().collect()
+    lengths = sorted({("words", r["w"]) for r in sizes} | {("template", r["t"]) for r in sizes}) or [("words", WINDOW)]
+    rows = windows(split, ["item_id", "item_words", "item_template"], lengths).where(
+        F.col("length") == F.when(F.col("templated"), own("item_template")).otherwise(own("item_words")))
+    places = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda k: F.get("template", k).isin(*SLOTS))
+    at_end = lambda k: (F.get("template", k) == "<name>") & (F.col("i") + k).isin(F.lit(0), F.col("item_template") - 1)
+    slots = F.transform(F.filter(places, lambda k: ~at_end(k)), lambda k: F.struct(
+        k.alias("k"), F.get("template", k).alias("kind"), slot_value(k).alias("value")))
+    kept = rows.where(~F.col("templated") | (F.size(places) <= F.floor(F.col("length") / 2)))
+    return kept.select("item_id", "item_words", "hash", F.col("templated").alias("by_template"), F.col("at").alias("item_at"),
+                       F.sequence("at", F.col("until") - 1).alias("covers"),
+                       F.when(F.col("templated"), slots).alias("item_slots")), lengths
+
+
+def consistent(slots: Column) -> Column:
+    """Whether each value of an item stands for one value, and the other way round."""
+    one_side = lambda value: F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s["kind"], s[value]))))
+    return (F.size(slots) == one_side("item_value")) & (F.size(slots) == one_side("value"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id, item_id,
-    at`` (the word where the item begins), ``share`` of the item's windows found
-    and ``changed_slots`` (slots with another value than in the item).
-
-    Null and empty texts match nothing, nor do items of fewer than eleven words
-    in every case. Repeated rows count once. Null keys are left out."""
-    items = windows(benchmark.where("item_id is not null").select("item_id", "text"), "item_id", 1).select(
-        "item_id", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "hash",
-        F.col("plain").alias("item_plain"), F.col("template").alias("item_template"))
-    found = windows(docs.where("doc_id is not null").select("doc_id", "text"), "doc_id", STRIDE).select(
-        "doc_id", "at", "hash", "template", "plain").join(items, "hash").where("template = item_template")
-    triples = F.filter(F.arrays_zip("template", "item_plain", "plain"), lambda s: s["template"].isin(*SLOTS))
-    together = found.select("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift"), "at",
-                            triples.alias("slots"))
-    groups = together.groupBy("doc_id", "item_id", "item_words", "shift").agg(
-        F.size(F.collect_set("at")).alias("matched"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
-    item_values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["template"], s["item_plain"])))
-    doc_values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["template"], s["plain"])))
-    consistent = (F.size("slots") == F.size(item_values)) & (F.size("slots") == F.size(doc_values))
-    least = F.greatest(F.floor((F.col("item_words") - WINDOW + 1) / STRIDE), F.lit(1))
-    share = F.least(F.col("matched") / least, F.lit(1.0))
-    changed = F.size(F.filter("slots", lambda s: s["item_plain"] != s["plain"]))
+    at`` (the word where the item begins), ``share`` of the item found and
+    ``changed_slots`` (slots with another value than in the item).
+
+    Items of fewer than eight words are not found. Null and empty texts match nothing. Repeated rows count once. Null keys are left out."""
+    items, lengths = item_windows(benchmark)
+    texts = split_texts(docs.where("doc_id is not null").select("doc_id", "text"), "doc_id")
+    found = windows(texts, ["doc_id"], lengths).join(items, "hash")
+    slots = F.transform("item_slots", lambda s: F.struct(s["kind"], s["value"].alias("item_value"), slot_value(s["k"]).alias("value")))
+    words = lambda spans: F.array_distinct(F.flatten(spans))
+    item = ["doc_id", "item_id", "item_words"]
+    shifts = found.select(*item, (F.col("at") - F.col("item_at")).alias("shift"), "by_template", "covers", slots.alias("slots")).groupBy(
+        *item, "shift").agg(
+        words(F.collect_set("covers")).alias("covered"), words(F.collect_list("slots")).alias("slots"),
+        F.size(words(F.collect_set(F.when(~F.col("by_template"), F.col("covers"))))).alias("equal"))
+    # An item that stands there word for word needs no slots.
+    whole = F.col("equal") == F.col("item_words")
+    shifts = shifts.where(whole | consistent(F.col("slots"))).withColumn("slots", F.filter("slots", lambda s: ~whole))
+
+    part = F.col("shift")
+    first = F.struct(F.array_min("covered").alias("word"), F.col("shift"))
+    near = shifts.select(*item, F.explode(F.array(part)).alias("part"), F.struct(
+        F.size("covered").alias("size"), first.alias("first"), "covered", "slots").alias("match")).groupBy(*item, "part").agg(
+        F.sort_array(F.collect_list("match"), asc=False).alias("matches"))
+
+    def add(sum_: Column, match: Column) -> Column:
+        slots = F.array_union(sum_["slots"], match["slots"])
+        both = F.struct(sum_["size"].alias("size"), F.least(sum_["first"], match["first"]).alias("first"),
+                        F.array_union(sum_["covered"], match["covered"]).alias("covered"), slots.alias("slots"))
+        return F.when(consistent(slots), both).otherwise(sum_)
+
+    summed = near.select(*item, F.aggregate("matches", F.get("matches", F.lit(0)), add).alias("match")).select(*item, "match.*")
+    share = F.size("covered") / F.col("item_words")
+    changed = F.size(F.filter("slots", lambda s: s["item_value"] != s["value"]))
     return (
-        groups.where(consistent).select("doc_id", "item_id", F.struct(
-            share.alias("share"), (-changed).alias("same"), (-F.col("shift")).alias("early")).alias("match"))
+        summed.select("doc_id", "item_id", F.struct(
+            share.alias("share"), (-changed).alias("same"), (-F.col("first.shift")).alias("early")).alias("match"))
         .groupBy("doc_id", "item_id").agg(F.max("match").alias("match")).where(F.col("match.share") >= coverage)
         .select("doc_id", "item_id", (-F.col("match.early")).alias("at"), "match.share",
                 (-F.col("match.same")).alias("changed_slots"))
