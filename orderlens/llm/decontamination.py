@@ -113,6 +113,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     at`` (the word where the item begins), ``share`` of the item found and
     ``changed_slots`` (slots with another value than in the item).
 
+    The share is taken of the words that were compared, at least half of the
+    item: stretches of numbers and names mostly count only where they are equal.
     Items of fewer than eight words are not found. Null and empty texts match nothing. Repeated rows count once. Null keys are left out."""
     items, lengths = item_windows(benchmark)
     texts = split_texts(docs.where("doc_id is not null").select("doc_id", "text"), "doc_id")
@@ -141,10 +143,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
         return F.when(consistent(slots), both).otherwise(sum_)
 
     summed = near.select(*item, F.aggregate("matches", F.get("matches", F.lit(0)), add).alias("match")).select(*item, "match.*")
-    share = F.size("covered") / F.col("item_words")
+    compared = items.where("by_template").groupBy("item_id", "item_words").agg(words(F.collect_set("covers")).alias("compared"))
+    either = F.size(F.array_union("covered", F.coalesce("compared", F.array().cast("array<int>"))))
+    share = F.size("covered") / F.greatest(either, F.ceil(F.col("item_words") / 2))
     changed = F.size(F.filter("slots", lambda s: s["item_value"] != s["value"]))
     return (
-        summed.select("doc_id", "item_id", F.struct(
+        summed.join(compared, ["item_id", "item_words"], "left").select("doc_id", "item_id", F.struct(
             share.alias("share"), (-changed).alias("same"), (-F.col("first.shift")).alias("early")).alias("match"))
         .groupBy("doc_id", "item_id").agg(F.max("match").alias("match")).where(F.col("match.share") >= coverage)
         .select("doc_id", "item_id", (-F.col("match.early")).alias("at"), "match.share",
