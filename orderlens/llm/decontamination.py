@@ -1,12 +1,15 @@
 """Benchmark passages in a corpus, also with other numbers, names and units.
 
 Texts are compared twice: by their words in lower case, and by templates, in
-which numbers, capitalised words and units of measure are one typed placeholder each. Every window of eight words or template
+which a number with its separators, a run of capitalised words and a unit of
+measure are one typed placeholder each. Every window of eight words or template
 words is hashed, and equal hashes of item and document are joined.
 
 Matches that lie at one shift between item and document belong together, if each
 slot is filled consistently: one value of the item always stands for one value
-in the document, and the other way round. An item is found if enough of its words are covered.
+in the document, and the other way round. Values of other lengths and inserted
+or missing words change the shift within a copy, so what neighbouring shifts
+cover is added up. An item is found if enough of its words are covered.
 
 Everything is built from DataFrame functions.
 """
@@ -28,14 +31,16 @@ GOES_ON = "_"
 
 
 def plain_text(text: Column) -> Column:
-    """Words of letters and digits with single blanks between them."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " "))
+    """Words of letters and digits with single blanks between them. Points and
+    commas within numbers stay."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"(?:(?!(?<=\p{N})[.,]\p{N})[^\p{L}\p{N}])+", " "))
 
 
 def template_text(plain: Column) -> Column:
     """As many words as ``plain``, in lower case, with placeholders."""
     named = F.regexp_replace(plain, r"(?<![^ ])\p{Lu}\p{L}*(?![^ ])", "<name>")
-    counted = F.regexp_replace(named, r"(?<![^ ])\p{N}+(?![^ ])", "<num>")
+    joined = F.regexp_replace(named, "(?<=<name> )<name>", GOES_ON)
+    counted = F.regexp_replace(joined, r"(?<![^ ])\p{N}[\p{N}.,]*(?![^ ])", "<num>")
     return F.lower(F.regexp_replace(counted, rf"(?<=<num> )(?:{UNITS})(?![^ ])", "<unit>"))
 
 
@@ -130,9 +135,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     whole = F.col("equal") == F.col("item_words")
     shifts = shifts.where(whole | consistent(F.col("slots"))).withColumn("slots", F.filter("slots", lambda s: ~whole))
 
-    part = F.col("shift")
+    # Shifts at most this far apart share one of two neighbouring parts.
+    part = F.floor(F.col("shift") / (F.floor(F.col("item_words") / 4) + 2))
     first = F.struct(F.array_min("covered").alias("word"), F.col("shift"))
-    near = shifts.select(*item, F.explode(F.array(part)).alias("part"), F.struct(
+    near = shifts.select(*item, F.explode(F.array(part, part + 1)).alias("part"), F.struct(
         F.size("covered").alias("size"), first.alias("first"), "covered", "slots").alias("match")).groupBy(*item, "part").agg(
         F.sort_array(F.collect_list("match"), asc=False).alias("matches"))
 
