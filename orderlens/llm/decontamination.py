@@ -3,7 +3,8 @@
 Texts are compared twice: by their words in lower case, and by templates, in
 which a number with its separators, a run of capitalised words and a unit of
 measure are one typed placeholder each. Every window of eight words or template
-words is hashed, and equal hashes of item and document are joined.
+words is hashed, and equal hashes of item and document are joined. An item with
+fewer is one window of its own length.
 
 Matches that lie at one shift between item and document belong together, if each
 slot is filled consistently: one value of the item always stands for one value
@@ -92,7 +93,7 @@ def item_windows(benchmark: DataFrame) -> tuple[DataFrame, list[tuple[str, int]]
     their values are not compared."""
     split = split_texts(benchmark.where("item_id is not null").select("item_id", "text"), "item_id").select(
         "*", F.size("words").alias("item_words"), F.size("template").alias("item_template"))
-    own = lambda size: F.lit(WINDOW)
+    own = lambda size: F.least(F.col(size), F.lit(WINDOW))
     sizes = split.select(own("item_words").alias("w"), own("item_template").alias("t")).distinct().collect()
     lengths = sorted({("words", r["w"]) for r in sizes} | {("template", r["t"]) for r in sizes}) or [("words", WINDOW)]
     rows = windows(split, ["item_id", "item_words", "item_template"], lengths).where(
@@ -120,7 +121,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
 
     The share is taken of the words that were compared, at least half of the
     item: stretches of numbers and names mostly count only where they are equal.
-    Items of fewer than eight words are not found. Null and empty texts match nothing. Repeated rows count once. Null keys are left out."""
+    An item of one or two words is found wherever these stand. Null and empty
+    texts match nothing. Repeated rows count once. Null keys are left out."""
     items, lengths = item_windows(benchmark)
     texts = split_texts(docs.where("doc_id is not null").select("doc_id", "text"), "doc_id")
     found = windows(texts, ["doc_id"], lengths).join(items, "hash")
