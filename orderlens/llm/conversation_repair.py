@@ -33,6 +33,9 @@ EMPTY = (0, None)
 
 ROLES = {"u": "user", "a": "assistant"}
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 2, 3, 2, 1
+#: A stack this much above the cheapest one can't win: that one gets to the same
+#: continuations with two inserts and, for a system turn, a deletion.
+HOPELESS = 2 * INSERT + DELETE + 1
 SPACE = r"\x20\x09-\x0D"
 EDITS = ("conv_id long, step long, turn long, place int, edit string, role string, blank boolean, duplicate boolean, "
          "truncated boolean, illegal boolean, cost long")
@@ -82,8 +85,8 @@ def advance(frontier: tuple, initial: str, must_go: bool, truncated: bool) -> tu
                     way = (cost + extra + price, before, edits + edit, after, roles + role)
                     best[after[0]] = min(best.get(after[0], way), way, key=lambda w: w[:3])
     # Edits that end with a turn's own edit are never the start of one another, so this is their text order.
-    order = sorted(best.values(), key=lambda w: w[1:3])
-    least = min(w[0] for w in order)
+    least = min(w[0] for w in best.values())
+    order = sorted((w for w in best.values() if w[0] < least + HOPELESS), key=lambda w: w[1:3])
     return (tuple((w[3], w[0] - least) for w in order), least, tuple((w[1], w[2], w[4]) for w in order))
 
 
