@@ -78,8 +78,8 @@ def advance(frontier: tuple, initial: str, must_go: bool, truncated: bool) -> tu
         for top, extra, edits, roles in with_inserts(stack):
             ways = [(top, DELETE, "D", "")]
             if not must_go:
-                ways.append((push(top, initial), KEEP + truncated, "K", ""))
-                ways += [(push(top, s), REROLE + truncated, "R", s) for s in ROLES]
+                ways.append((push(top, initial), KEEP + TRUNCATED * truncated, "K", ""))
+                ways += [(push(top, s), REROLE + TRUNCATED * truncated, "R", s) for s in ROLES]
             for after, price, edit, role in ways:
                 if after:
                     way = (cost + extra + price, before, edits + edit, after, roles + role)
