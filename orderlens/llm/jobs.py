@@ -11,6 +11,7 @@ from orderlens.llm import (
     decontamination,
     jaccard_join,
     packing,
+    quality_outliers,
     secret_scan,
     sharding,
     substring_dedup,
@@ -96,3 +97,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("findings", lambda s: s["kind"] != "model")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined("findings").alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of all documents, and which keep to their language and source."""
+    return quality_outliers.judge_quality(read_table(spark, data_dir, "documents"))
