@@ -36,6 +36,7 @@ BLOCK = 256
 #: Share of sampled tokens that two sets must have in common to be compared in
 #: full. Of pairs at a similarity of 0.8 about one in two thousand has less.
 LIKELY = 0.4
+FILTER_BITS = 1 << 25
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
@@ -83,6 +84,21 @@ def split_buckets(classes: DataFrame, rounds: int, depth: int) -> DataFrame:
     return stored(done, "jaccard_members")
 
 
+def partners(i: int, sizes: np.ndarray, picks: np.ndarray, met: np.ndarray, run: int, side: np.ndarray | None,
+             threshold: float) -> np.ndarray:
+    """The later sets that set ``i`` must be compared with in full: near enough in
+    size and sampled tokens, and not met before ``run``. With ``side`` only those
+    of the other side."""
+    rest = np.arange(i + 1, len(sizes))
+    able = np.minimum(sizes[i], sizes[rest]) >= threshold * np.maximum(sizes[i], sizes[rest]) - 1e-9
+    able &= (picks[i] == picks[rest]).mean(1) >= LIKELY
+    if run:
+        able &= ~((met[i, :run] == met[rest, :run]) & (met[i, :run] != 0)).any(1)
+    if side is not None:
+        able &= side[rest] != side[i]
+    return rest[able]
+
+
 def compare(tokens: list[np.ndarray], picks: np.ndarray, met: np.ndarray, copies: np.ndarray, run: int,
             side: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links per set (in documents) and the first set each one is connected
@@ -92,24 +108,16 @@ def compare(tokens: list[np.ndarray], picks: np.ndarray, met: np.ndarray, copies
     sizes = np.array([len(t) for t in tokens])
     links, label = np.zeros(m, np.int64), np.arange(m)
     words, flat = np.unique(np.concatenate(tokens), return_inverse=True)
-    table = np.full((m, sizes.max()), len(words), np.int32)
-    table[np.arange(sizes.max()) < sizes[:, None]] = flat.ravel()
-    mark = np.zeros(len(words) + 1, np.uint8)
+    ends = np.cumsum(sizes)
+    own = [flat.ravel()[e - n : e] for e, n in zip(ends, sizes)]
+    mark = np.zeros(len(words), np.uint8)
     for i in range(m - 1):
-        rest = np.arange(i + 1, m)
-        able = np.minimum(sizes[i], sizes[rest]) >= threshold * np.maximum(sizes[i], sizes[rest]) - 1e-9
-        able &= (picks[i] == picks[rest]).mean(1) >= LIKELY
-        if run:
-            able &= ~((met[i, :run] == met[rest, :run]) & (met[i, :run] != 0)).any(1)
-        if side is not None:
-            able &= side[rest] != side[i]
-        rest = rest[able]
+        rest = partners(i, sizes, picks, met, run, side, threshold)
         if not len(rest):
             continue
-        own = table[i, : sizes[i]]
-        mark[own] = 1
-        shared = mark[table[rest, : sizes[rest].max()]].sum(1, dtype=np.int64)
-        mark[own] = 0
+        mark[own[i]] = 1
+        shared = np.array([mark[own[j]].sum(dtype=np.int64) for j in rest])
+        mark[own[i]] = 0
         alike = rest[shared >= threshold * (sizes[i] + sizes[rest] - shared) - 1e-9]
         if len(alike):
             links[i] += copies[alike].sum()
@@ -119,6 +127,41 @@ def compare(tokens: list[np.ndarray], picks: np.ndarray, met: np.ndarray, copies
     return links, label
 
 
+def bucket_groups(batches: Iterator[pa.RecordBatch], rounds: int, size: int) -> Iterator[tuple]:
+    """The rows of each part of a bucket, which come one after the other, with
+    their picks, where they met before, and their sides."""
+    group, rows = None, []
+
+    def arrays() -> tuple:
+        met = np.zeros((len(rows), rounds), np.int64)
+        for i, r in enumerate(rows):
+            for m in r["met"]:
+                met[i, m["run"]] = m["path"]
+        side = None if group[1] == group[2] else np.array([r["mine"] for r in rows])
+        return rows, np.array([r["size"] for r in rows]), np.array([r["picks"] for r in rows]), met, side
+
+    for batch in slices(batches, size):
+        for r in batch.to_pylist():
+            if (key := (r["path"], r["low"], r["high"])) != group:
+                if len(rows) > 1:
+                    yield arrays()
+                group, rows = key, []
+            rows.append(r)
+    if len(rows) > 1:
+        yield arrays()
+
+
+def holding(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row`` isn't in ``wanted``, so that
+    few are shuffled for a join. The filter sent to all tasks has at most
+    ``FILTER_BITS`` bits."""
+    place = F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64), (place % 64).cast("int")
+    bits = stored(wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")),
+                  "jaccard_filter")
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``doc_id, class_id, links, is_first, text_key`` for every row of ``docs``:
     the least ``doc_id`` that links lead to, how many other documents have a
@@ -131,7 +174,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     rounds = math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))
     sets = shingle_sets(docs, rounds * DEPTH)
     classes = stored(sets.where("size > 0").groupBy("set_key").agg(
-        F.min("row").alias("row"), F.count("*").alias("copies"), F.any_value("picks").alias("picks")), "jaccard_classes")
+        F.min("row").alias("row"), F.count("*").alias("copies"), F.any_value("picks").alias("picks"),
+        F.any_value("size").alias("size")), "jaccard_classes")
     members = split_buckets(classes, rounds, DEPTH)
 
     # A bucket with the same members as one of an earlier run has nothing new to compare.
@@ -145,39 +189,36 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     tasks = (members.join(new, "path").withColumn("mine", mine)
              .select("run", "path", "row", "mine", pairs.alias("pair")).select("run", "path", "row", "mine", "pair.*"))
     met = members.groupBy("row").agg(F.collect_list(F.struct("run", "path")).alias("met"))
-    involved = stored(met.join(classes.select("row", "set_key", "copies", "picks"), "row"), "jaccard_involved")
-    loaded = tasks.join(involved.join(sets.select("row", "tokens"), "row"), "row")
+    involved = stored(met.join(classes.select("row", "set_key", "copies", "picks", "size"), "row"), "jaccard_involved")
+
+    # Most sets share a bucket with others by a common passage alone. Their samples tell, so their tokens stay where they are.
+    key = ["path", "low", "high"]
+    light = tasks.join(involved, "row").repartition(*key).sortWithinPartitions(*key, "row")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sizes, picks, seen, side in bucket_groups(batches, rounds, 1000):
+            likely = np.zeros(len(rows), bool)
+            for i in range(len(rows) - 1):
+                found = partners(i, sizes, picks, seen, rows[0]["run"], side, threshold)
+                likely[found] = True
+                likely[i] |= len(found) > 0
+            if likely.any():
+                yield pa.RecordBatch.from_pylist([rows[i] for i in np.flatnonzero(likely)], chosen)
+
+    chosen = pa.schema([("run", pa.int32()), ("path", pa.int64()), ("row", pa.int64()), ("mine", pa.int32()), ("low", pa.int32()),
+                        ("high", pa.int32())])
+    close = stored(light.mapInArrow(select, "run int, path long, row long, mine int, low int, high int"), "jaccard_close")
+    loaded = close.join(involved, "row").join(holding(sets.select("row", "tokens"), close), "row")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, rows, out = None, [], []
-
-        def finish() -> None:
-            if len(rows) < 2:
-                return
-            seen = np.zeros((len(rows), rounds), np.int64)
-            for i, r in enumerate(rows):
-                for m in r["met"]:
-                    seen[i, m["run"]] = m["path"]
-            side = None if group[1] == group[2] else np.array([r["mine"] for r in rows])
-            links, label = compare([np.frombuffer(r["tokens"], np.uint32) for r in rows],
-                                   np.array([r["picks"] for r in rows]), seen, np.array([r["copies"] for r in rows]), rows[0]["run"], side, threshold)
-            out.extend((rows[i]["set_key"], int(links[i]), rows[label[i]]["set_key"]) for i in np.flatnonzero(links))
-
-        for batch in slices(batches, 200):
-            for r in batch.to_pylist():
-                if (key := (r["path"], r["low"], r["high"])) != group:
-                    finish()
-                    group, rows = key, []
-                rows.append(r)
+        for rows, _, picks, seen, side in bucket_groups(batches, rounds, 200):
+            links, label = compare([np.frombuffer(r["tokens"], np.uint32) for r in rows], picks, seen,
+                                   np.array([r["copies"] for r in rows]), rows[0]["run"], side, threshold)
+            out = [(rows[i]["set_key"], int(links[i]), rows[label[i]]["set_key"]) for i in np.flatnonzero(links)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=names)
-                out.clear()
-        finish()
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=names)
 
     names = ["set_key", "links", "with_key"]
-    key = ["path", "low", "high"]
     found = stored(loaded.repartition(*key).sortWithinPartitions(*key, "row").mapInArrow(
         meet, "set_key long, links long, with_key long"), "jaccard_links")
     links = found.groupBy("set_key").agg(F.sum("links").alias("links"))
@@ -199,6 +240,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, with one document of each class of near duplicates:
     that of the least ``doc_id``. Repeated rows stay once."""
-    firsts = similar_documents(docs).where("is_first").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
-    same = docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    firsts = similar_documents(docs).where("is_first").select("doc_id", "text_key").alias("firsts")
+    docs = docs.alias("docs")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("firsts.doc_id")) & (F.xxhash64("docs.text") == F.col("firsts.text_key"))
     return docs.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "text"])
