@@ -4,8 +4,8 @@ The things to place are groups of documents with equal texts, each a vector of
 its bytes, tokens and rows. A group goes to the shard where the dot product of
 its vector with the shard's residual capacity is highest, largest groups
 first. So that the list of things to place stays bounded at any corpus size,
-small groups are first bundled by a hash of their text, and a group that would
-unbalance the shards is split by a hash of its documents.
+small groups are first bundled by a hash of their text. Only a group that doesn't
+fit into one shard is split, by a hash of its documents.
 
 Only the vectors of at most about ``BUNDLES`` bundles and pieces reach the
 driver. Slots are numbered by adding each bundle's place in its shard to the
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.store import stored
 
-#: Bundles of small groups; also how finely large groups are split.
+#: Bundles of small groups. A group that outweighs a bundle is placed by itself.
 BUNDLES = 8192
 #: Added to each document's size for what a record needs besides its text.
 RECORD_BYTES = 16
@@ -59,13 +59,13 @@ def balance_shards(docs: DataFrame, shards: int = 40, bundles: int = BUNDLES) ->
     if not total["rows"]:
         return sized.select("doc_id", "size", "text_crc32", "tokens", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     # A group is large if it holds more than a bundle's share of bytes or rows: there are at most 2 * bundles.
-    share = F.greatest(F.sum("size") / total["size"], F.count("*") / total["rows"]) * bundles
+    share = F.greatest(F.sum("size") / total["size"], F.count("*") / total["rows"])
     large = (
         sized.groupBy("text_key").agg(share.alias("share"), F.count("*").alias("copies"))
-        .where((F.col("share") > 1) & (F.col("copies") > 1))
-        .select("text_key", F.ceil("share").alias("pieces"))
+        .where((F.col("share") > 1 / bundles) & (F.col("copies") > 1))
+        .select("text_key", F.when(F.col("share") * shards <= 1, 1).otherwise(F.ceil(F.col("share") * bundles)).alias("pieces"))
     )
-    rows = sized.join(large, "text_key", "left")
+    rows = sized.join(F.broadcast(large), "text_key", "left")
     piece = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("pieces"))
     bundle = F.when(F.col("pieces").isNull(), F.pmod("text_key", F.lit(bundles))).otherwise(
         F.xxhash64("text_key", piece))
