@@ -50,9 +50,9 @@ class WaveletMatrix:
         for shift in reversed(range(max(1, int(len(alphabet) - 1).bit_length()))):
             ones = (codes >> shift & 1).astype(bool)
             planes.append(np.packbits(ones))
-            left = np.flatnonzero(~ones)
+            left = np.compress(~ones, codes)
             zeros.append(len(left))
-            codes = np.concatenate([codes.take(left), codes.take(np.flatnonzero(ones))])
+            codes = np.concatenate([left, np.compress(ones, codes)])
         return cls(len(ids), alphabet, planes, zeros)
 
     def decode(self) -> np.ndarray:
