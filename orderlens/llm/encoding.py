@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from orderlens.llm.store import worker_memory
+
 #: Distinct pieces remembered by one worker (about 250 bytes each).
 REMEMBERED = 1_200_000
 #: Bytes of text encoded together; more share more pieces and take more memory.
@@ -43,15 +44,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = TOGETHER) -> Iter
 
 
 class WordEncoder:
-    """Encodes texts to arrays of ids with a byte-level BPE tokenizer. Strings
-    of special tokens that occur in a text are ordinary text."""
+    """Encodes texts to arrays of ids with a byte-level BPE tokenizer, special
+    tokens that stand in a text included."""
 
     def __init__(self, definition: str, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         #: Pieces met lately, and those met before them, which go when these are half of what is remembered.
         self.pieces: dict[str, bytes] = {}
@@ -119,7 +119,6 @@ class WordEncoder:
         return np.split(np.frombuffer(b"".join(ids), "<u4")[places], ends[starts[1:-1] - 1])
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> WordEncoder:
     """The encoder of this worker process, which keeps its pieces from task to task."""
-    return WordEncoder(definition)
+    return worker_memory(WordEncoder, definition)

@@ -9,7 +9,9 @@ twice leaves one whole file.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import TypeVar
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +20,16 @@ from pyspark.sql import DataFrame
 from orderlens.storage import fresh_workspace
 
 
+Kept = TypeVar("Kept")
+
+
+@lru_cache(maxsize=1)
+def worker_memory(make: Callable[..., Kept], *arguments) -> Kept:
+    """What this worker process remembers from task to task. It keeps one thing
+    only: when another operator asks for its own, the former one's is freed."""
+    return make(*arguments)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table and return that table, so that
     later passes read only the columns they need and a lost executor repeats

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.store import slices
+from orderlens.llm.store import slices, worker_memory
 
 FEATURES = 1 << 20
 #: Bounds of the training sample.
@@ -32,7 +32,7 @@ POSITIVES, UNLABELLED = 3000, 6000
 #: Features kept for the classifiers.
 SELECTED = 2000
 CLASSIFIERS = 3
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 def word_features(word: str) -> list[int]:
@@ -83,7 +83,8 @@ class ToxicityModel:
     def scorer(self):
         """A function from texts to scores that remembers each word's features."""
         place = {int(f): k for k, f in enumerate(self.features)}
-        known: dict[str, tuple[int, ...]] = {}
+        known: dict[str, tuple[int, ...]] = worker_memory(dict)
+        known.clear()  # another model's features
 
         def score(texts: list[str | None]) -> np.ndarray:
             if len(known) > REMEMBERED_WORDS:

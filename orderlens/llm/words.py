@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import xxhash
 
-REMEMBERED_WORDS = 500_000
+from orderlens.llm.store import worker_memory
+
+REMEMBERED_WORDS = 300_000
 
 
 class WordHashes(dict):
@@ -23,10 +23,9 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-@lru_cache(maxsize=1)
 def worker_hashes() -> WordHashes:
     """The hashes of this worker process, kept from task to task."""
-    return WordHashes()
+    return worker_memory(WordHashes)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
