@@ -286,12 +286,22 @@ def order_status_upsert(spark: SparkSession, data_dir: str, target: str | None =
     return feed.order_status_upsert(orders, events)
 
 
-def load_customer_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.load_customer_exports(read_csv_records(spark, data_dir))
-
-
-def load_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.load_order_exports(read_csv_records(spark, data_dir))
+def load_customer_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Typed customer rows; the records left out are stored with their reasons
+    in ``target/dropped_records``."""
+    target = target or fresh_workspace(spark, "customer_exports")
+    records = read_csv_records(spark, data_dir)
+    sinks.replace_table(loads.dropped_records(records, loads.CUSTOMER_FILES), f"{target}/dropped_records")
+    return loads.load_customer_exports(records)
+
+
+def load_order_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Typed order rows; the records left out are stored with their reasons in
+    ``target/dropped_records``."""
+    target = target or fresh_workspace(spark, "order_exports")
+    records = read_csv_records(spark, data_dir)
+    sinks.replace_table(loads.dropped_records(records, loads.ORDER_FILES), f"{target}/dropped_records")
+    return loads.load_order_exports(records)
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
