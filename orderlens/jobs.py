@@ -20,13 +20,17 @@ from orderlens.plans import (
     cleaning,
     customers,
     dashboard,
+    drivers,
     estimates,
     feed,
     identity,
     loads,
     models,
     quality,
+    rolling,
     sales,
+    segments,
+    star,
     workflow,
 )
 from orderlens.sources import sinks
@@ -380,3 +384,50 @@ def customer_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) ->
 
 def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     return models.revenue_forecast(read_orders(spark, data_dir), horizon)
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the tables of the star schema in ``target`` and return the facts.
+    Give the same ``target`` again to keep the products' keys."""
+    target = target or fresh_workspace(spark, "star_schema")
+    return star.sales_star_schema(read_customers(spark, data_dir), read_orders(spark, data_dir), target)
+
+
+def rolling_kpis(spark: SparkSession, data_dir: str, days: int = 30, target: str | None = None) -> DataFrame:
+    """Store the daily parts in ``target`` and return the trailing figures of every day."""
+    target = target or fresh_workspace(spark, "daily_parts")
+    rolling.store_daily_parts(read_orders(spark, data_dir), target)
+    return rolling.rolling_kpis(spark, target, days)
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.open_order_backlog(read_status_events(spark, data_dir))
+
+
+def product_growth_drivers(spark: SparkSession, data_dir: str, as_of: dt.date = drivers.AS_OF) -> DataFrame:
+    return drivers.product_growth_drivers(read_orders(spark, data_dir), as_of)
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.promotion_uplift(read_orders(spark, data_dir))
+
+
+def repeat_purchase_drivers(spark: SparkSession, data_dir: str, as_of: dt.date = drivers.AS_OF,
+                            window_days: int = drivers.REPEAT_WINDOW_DAYS) -> DataFrame:
+    return drivers.repeat_purchase_drivers(read_orders(spark, data_dir), as_of, window_days)
+
+
+def payment_method_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.payment_method_performance(read_orders(spark, data_dir))
+
+
+def delivery_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.delivery_by_country(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def device_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.device_channel_revenue(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def signup_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.signup_cohort_value(read_customers(spark, data_dir), read_orders(spark, data_dir))

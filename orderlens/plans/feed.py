@@ -345,3 +345,53 @@ SELECT order_id, min(changed_at) AS session_start, max(changed_at) AS session_en
   coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), []) AS statuses
 FROM s GROUP BY order_id, sid
 """
+
+
+OPEN_STATUSES = ("Processing", "Shipped", "Delayed")
+
+
+def open_order_backlog(events: DataFrame) -> DataFrame:
+    """How many orders were open at the end of each day, per status, and how long
+    they had been waiting since their first change.
+
+    An order has the status of its last change before midnight and is open while
+    that is Processing, Shipped or Delayed; it may open again. Instead of looking
+    at every order on every day, each stretch of days in one open status adds the
+    order on its first day and takes it off on the day after its last; running
+    sums over the calendar then give each day's orders."""
+    changes = distinct_events(events.where("status is not null")).groupBy(
+        "order_id", F.to_date("changed_at").alias("day")).agg(
+        F.max(F.struct("changed_at", "event_id", "status"))["status"].alias("status"), F.min("changed_at").alias("first"))
+    order = Window.partitionBy("order_id").orderBy("day")
+    stretches = changes.select(
+        "day", "status", F.lead("day").over(order).alias("until"), F.min("first").over(order).alias("first"),
+    ).where(F.col("status").isin(*OPEN_STATUSES))
+    # Exact sums of whole microseconds since a fixed moment.
+    since = lambda moment: _micros(wall_clock(dt.datetime(2000, 1, 1)), moment).cast("decimal(38,0)")
+    start = since(F.col("first"))
+    edges = stretches.select("status", F.explode(F.array(
+        F.struct("day", F.lit(1).alias("orders"), start.alias("start")),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("orders"), (-start).alias("start")))).alias("e")).select("status", "e.*")
+    edges = edges.where("day is not null").groupBy("day", "status").agg(F.sum("orders").alias("change"), F.sum("start").alias("starts"))
+    days = changes.agg(F.min("day").alias("low"), F.max("day").alias("high")).where("low is not null").select(
+        F.explode(F.sequence("low", "high")).alias("day"), F.lit(list(OPEN_STATUSES)).alias("s")).select("day", F.explode("s").alias("status"))
+    so_far = Window.partitionBy("status").orderBy("day")
+    open_now = days.join(edges, ["day", "status"], "left").select(
+        "day", "status", F.sum("change").over(so_far).alias("orders"), F.sum("starts").over(so_far).alias("starts"))
+    midnight = since(F.date_add("day", 1).cast("timestamp_ntz"))
+    waited = (midnight * F.col("orders") - F.col("starts")).cast("double") / F.col("orders") / (24 * MICROS_PER_HOUR)
+    return open_now.where("orders > 0").select("day", "status", "orders", waited.alias("mean_days_open"))
+
+
+OPEN_ORDER_BACKLOG_SQL = """
+WITH e AS (SELECT DISTINCT event_id, order_id, status, changed_at FROM order_status_events WHERE status IS NOT NULL
+), days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(changed_at AS DATE)), max(CAST(changed_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM e
+), latest AS (
+  SELECT day, order_id, arg_max(status, (changed_at, event_id)) AS status, min(changed_at) AS first
+  FROM days JOIN e ON changed_at < day + 1 GROUP BY 1, 2
+)
+SELECT day, status, CAST(count(*) AS BIGINT) AS orders,
+  avg(CAST(epoch_us(CAST(day + 1 AS TIMESTAMP)) - epoch_us(first) AS DOUBLE)) / 86400000000 AS mean_days_open
+FROM latest WHERE status IN ('Processing', 'Shipped', 'Delayed') GROUP BY 1, 2
+"""
