@@ -7,33 +7,32 @@ curve) would then scale with the customer count on one core. Instead:
 1. Every ordering is turned into one struct sort key of null-free, ascending
    fields (a null flag before each value, numeric values negated for a
    descending order), so plain struct comparison gives the wanted order.
-2. Range boundaries are taken from a bounded random sample of keys and frozen
-   as literals; a balanced tree of comparisons maps each row to its bucket.
-   Boundaries decide balance only, never results: rows equal in the whole key
-   are equal rows for the ordering, and ties are broken by the caller's last
-   key (the customer id), so a hot value is split across buckets too.
-3. Rows are ranked by a window partitioned by bucket. Row counts and sums per
-   bucket form a table of at most ``MAX_BUCKETS`` rows; its prefix sums are
-   broadcast and added to the in-bucket results.
+2. Rows are dealt to ranges of that key, as many as the table needs, and sorted
+   within them. Range boundaries decide balance only, never results: ties are
+   broken by the caller's last key (the customer id), so a hot value is split
+   across ranges too.
+3. A row's place in its range is numbered as the sorted ranges are stored. Row
+   counts and sums per range, one small row each, give what comes before it.
 
 Running totals where tied rows share one total (a ``RANGE`` frame) also need
-the rows of the same tie group that fall into later buckets. Those rows open
-the later buckets, so their sums come from the small per-bucket table as
+the rows of the same tie group that fall into later ranges. Those rows open
+the later ranges, so their sums come from the small per-range table as
 well.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 256
+from orderlens.storage import materialize
+
 DEFAULT_ROWS_PER_BUCKET = 500_000
-SAMPLE_PER_BUCKET = 40
-MAX_SAMPLE = 200_000
+#: Rows are numbered within a range in the lower bits, ranges in those above.
+ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -57,95 +56,39 @@ def sort_key(items: list[SortItem]) -> Column:
     return F.struct(*fields)
 
 
-class RangeBuckets:
-    """Frozen range boundaries over a sort key, fitted on a bounded sample."""
-
-    def __init__(self, source: DataFrame, key: Column, rows: int,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 7):
-        self.key = key
-        keyed = source.select(key.alias("k"))
-        self.key_type = keyed.schema["k"].dataType
-        parallelism = source.sparkSession.sparkContext.defaultParallelism
-        wanted = max(math.ceil(rows / max(rows_per_bucket, 1)), min(parallelism, math.ceil(rows / 1000)))
-        wanted = max(1, min(MAX_BUCKETS, wanted))
-        bounds: list = []
-        if wanted > 1 and rows > 0:
-            sample_size = min(MAX_SAMPLE, wanted * SAMPLE_PER_BUCKET)
-            fraction = min(1.0, 1.2 * sample_size / rows)
-            sample = sorted(tuple(r["k"]) for r in keyed.sample(False, fraction, seed).collect())
-            if sample:
-                picks = [sample[(i * len(sample)) // wanted] for i in range(1, wanted)]
-                for p in picks:
-                    if not bounds or p != bounds[-1]:
-                        bounds.append(p)
-        self.bounds = bounds
-
-    @property
-    def count(self) -> int:
-        return len(self.bounds) + 1
-
-    def _literal(self, bound: tuple) -> Column:
-        return F.struct(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(bound, self.key_type.fields)]
-        )
-
-    def _tree(self, key: Column, lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= self._literal(self.bounds[mid]), self._tree(key, lo, mid)).otherwise(
-            self._tree(key, mid + 1, hi)
-        )
-
-    def bucket(self, key: Column) -> Column:
-        """Bucket number of each row: the number of boundaries below its key.
-        ``key`` should be a column already holding the sort key, so the tree of
-        comparisons does not rebuild the key at every node."""
-        return self._tree(key, 0, len(self.bounds))
-
-
 class GlobalOrder:
-    """Row numbers and tie-sharing running totals over one global ordering.
-
-    ``source`` must hold the same rows as every frame later passed to
-    ``row_number`` or ``running_total`` (extra columns are fine). Pass a
-    materialised (checkpointed) source so the sample, the bucket counts and
-    the ranking all read one stored copy.
-    """
+    """Row numbers and tie-sharing running totals of ``source`` in one global
+    order. The ordered rows are stored once, in the shared checkpoint folder."""
 
     def __init__(self, source: DataFrame, order: list[SortItem], rows: int | None = None,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 7):
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
         self.order = order
-        self.key = sort_key(order)
         self.rows = source.count() if rows is None else rows
-        self.buckets = RangeBuckets(source, self.key, self.rows, rows_per_bucket, seed)
-        self._source = source
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_key", self.key).withColumn("_bucket", self.buckets.bucket(F.col("_key")))
-
-    def row_number(self, df: DataFrame, name: str) -> DataFrame:
-        """Adds ``name``: 1..n in the global order."""
-        counts = self._bucketed(self._source).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        parallelism = source.sparkSession.sparkContext.defaultParallelism
+        ranges = max(1, math.ceil(self.rows / max(rows_per_bucket, 1)), min(parallelism, math.ceil(self.rows / 1000)))
+        ordered = source.withColumn("_key", sort_key(order)).repartitionByRange(ranges, "_key").sortWithinPartitions("_key")
+        place = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+        self.ordered = place.withColumn("_bucket", F.shiftright("_place", ROW_BITS)).withColumn(
+            "_local", F.col("_place").bitwiseAND(F.lit((1 << ROW_BITS) - 1)) + 1).drop("_place")
+
+    def row_number(self, name: str) -> DataFrame:
+        """The rows with ``name``: 1..n in the global order."""
+        counts = self.ordered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
         before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-        local = F.row_number().over(Window.partitionBy("_bucket").orderBy("_key"))
         return (
-            self._bucketed(df)
-            .withColumn("_local", local)
-            .join(F.broadcast(offsets), "_bucket")
+            self.ordered.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_key", "_bucket", "_local", "_offset")
         )
 
-    def running_total(self, df: DataFrame, value: str, tie_terms: int, rank: str, total: str,
-                      running: str, grand_total: str) -> DataFrame:
-        """Adds a row number ``rank`` and ``running``: the sum of ``value`` over
+    def running_total(self, value: str, tie_terms: int, rank: str, running: str, grand_total: str) -> DataFrame:
+        """The rows with a row number ``rank`` and ``running``: the sum of ``value`` over
         every row whose first ``tie_terms`` order terms come before or equal
         this row's (tied rows share one total; null when ``value`` is null),
         and ``grand_total``: the sum over all rows."""
         tie = sort_key(self.order[:tie_terms])
-        src = self._bucketed(self._source).withColumn("_tie", tie)
+        src = self.ordered.withColumn("_tie", tie)
         stats = src.groupBy("_bucket").agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum(value).alias("_sum"),
@@ -181,15 +124,11 @@ class GlobalOrder:
             F.sum("_sum").over(everything).alias(grand_total),
         )
         in_bucket = Window.partitionBy("_bucket")
-        local_rank = F.row_number().over(in_bucket.orderBy("_key"))
         local_running = F.sum(value).over(
             in_bucket.orderBy("_tie").rangeBetween(Window.unboundedPreceding, Window.currentRow)
         )
         return (
-            self._bucketed(df)
-            .withColumn("_tie", tie)
-            .withColumn("_local", local_rank)
-            .withColumn("_local_sum", local_running)
+            src.withColumn("_local_sum", local_running)
             .join(F.broadcast(offsets), "_bucket")
             .withColumn(rank, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .withColumn(
@@ -205,6 +144,13 @@ class GlobalOrder:
         )
 
 
+def dense_rank(df: DataFrame, by: SortItem, name: str) -> DataFrame:
+    """``df`` with ``name``: the rank of the row's value among all different ones, without gaps."""
+    values = GlobalOrder(df.select(F.col(by.column).alias("_value")).distinct(), [replace(by, column="_value")])
+    ranked = values.row_number(name)
+    return df.join(ranked, F.col(by.column).eqNullSafe(F.col("_value"))).drop("_value")
+
+
 def tile_from_rank(rank: Column, rows: int, tiles: int = 4) -> Column:
     """Equal-count tile 1..tiles of a 1-based rank among ``rows`` rows; the
     first ``rows mod tiles`` tiles take one row more (as SQL ``ntile``)."""

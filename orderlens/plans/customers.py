@@ -164,10 +164,8 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: dt.date = RFM_A
     }
     scored = base
     for score, order in orders_by.items():
-        ranking = GlobalOrder(base, order, rows=rows, rows_per_bucket=rows_per_bucket)
-        scored = ranking.row_number(scored, "_rank").withColumn(score, tile_from_rank(F.col("_rank"), rows)).drop(
-            "_rank"
-        )
+        ranked = GlobalOrder(scored, order, rows=rows, rows_per_bucket=rows_per_bucket).row_number("_rank")
+        scored = ranked.withColumn(score, tile_from_rank(F.col("_rank"), rows)).drop("_rank")
     return scored.select(
         "customer_id",
         "recency_days",
@@ -307,9 +305,7 @@ def customer_revenue_curve(orders: DataFrame, rows_per_bucket: int = DEFAULT_ROW
     per_customer = materialize(orders.groupBy("customer_id").agg(F.sum("total_amount").alias("revenue")))
     order = [SortItem("revenue", descending=True, nulls_first=True), SortItem("customer_id")]
     ranking = GlobalOrder(per_customer, order, rows_per_bucket=rows_per_bucket)
-    ranked = ranking.running_total(
-        per_customer, "revenue", 1, "customer_rank", "revenue", "cumulative_revenue", "total_revenue"
-    )
+    ranked = ranking.running_total("revenue", 1, "customer_rank", "cumulative_revenue", "total_revenue")
     return ranked.select(
         "customer_id",
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),

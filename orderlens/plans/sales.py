@@ -7,8 +7,8 @@ once, from exact sums, by ``orderlens.functions.exact``.
 
 Each analysis is one aggregation over the order table, so Spark reads only
 the columns it names and combines partial aggregates before the shuffle;
-per-month, per-year and per-product windows run over the aggregated rows,
-whose count is bounded by the calendar or the catalogue, not by orders.
+per-month and per-year windows run over the aggregated rows, whose count is
+bounded by the calendar, not by orders.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over tables
 named ``shop_orders`` and ``shop_customers``; the tests compare against them.
@@ -32,7 +32,8 @@ from orderlens.functions.exact import (
     sql_percent,
     sql_rounded_ratio,
 )
-
+from orderlens.operators.ranking import SortItem, dense_rank
+from orderlens.storage import materialize
 
 
 def _is(status: str) -> Column:
@@ -125,11 +126,11 @@ def product_performance(orders: DataFrame) -> DataFrame:
     """Sales, discount, shipping and return measures per (category, name), with
     one dense revenue rank across all categories (null revenue first).
 
-    The rank is a window over the per-product aggregate, one row per catalogue
-    entry, so it stays small however many orders there are.
+    The rank comes from a distributed order of the different revenues, so no
+    task ever holds the whole catalogue.
     """
     nonzero = F.when(F.col("total_amount") != 0, F.col("total_amount"))
-    per_product = orders.groupBy("product_category", "product_name").agg(
+    per_product = materialize(orders.groupBy("product_category", "product_name").agg(
         F.sum(F.col("total_amount")).alias("_revenue"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
         F.sum(nonzero).alias("_nz_sum"),
@@ -139,9 +140,9 @@ def product_performance(orders: DataFrame) -> DataFrame:
         F.sum("shipping_cost").alias("_shipping"),
         count_where(_is(S.RETURNED)).alias("returns"),
         F.count(F.lit(1)).alias("orders"),
-    )
-    by_revenue = Window.orderBy(F.col("_revenue").desc_nulls_first())
-    return per_product.select(
+    ))
+    by_revenue = SortItem("_revenue", descending=True, nulls_first=True)
+    return dense_rank(per_product, by_revenue, "revenue_rank").select(
         "product_category",
         "product_name",
         F.col("_revenue").cast("decimal(38,2)").alias("revenue"),
@@ -152,7 +153,7 @@ def product_performance(orders: DataFrame) -> DataFrame:
         "returns",
         "orders",
         percent(F.col("returns"), F.col("orders")).alias("return_rate_pct"),
-        F.dense_rank().over(by_revenue).alias("revenue_rank"),
+        F.col("revenue_rank").cast("int").alias("revenue_rank"),
     ).orderBy(F.col("revenue").desc_nulls_first())
 
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from orderlens import jobs
+from orderlens.operators.ranking import GlobalOrder, SortItem
 from orderlens.plans import customers
 from orderlens.sources.tables import read_customers, read_orders
 from tests.oracle import assert_matches_sql, rows_of
@@ -117,3 +118,12 @@ def test_customer_360_one_row_per_customer(spark, sf_odd):
         .groupBy("product_category").sum("total_amount").orderBy("sum(total_amount)", ascending=False).limit(1)
     )
     assert metrics[1].top_category == top[0][0]
+
+
+def test_global_order_has_no_range_limit(spark):
+    values = spark.range(3000).selectExpr("id", "cast(id * 7919 % 1000 as long) AS v").repartition(5)
+    ranking = GlobalOrder(values, [SortItem("v", descending=True), SortItem("id")], rows_per_bucket=5)
+    assert ranking.ordered.select("_bucket").distinct().count() > 500
+    want = sorted((-(i * 7919 % 1000), i) for i in range(3000))
+    got = sorted(ranking.row_number("rank").collect(), key=lambda r: r["rank"])
+    assert [(-r["v"], r["id"]) for r in got] == want and [r["rank"] for r in got] == list(range(1, 3001))
