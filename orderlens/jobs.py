@@ -27,6 +27,7 @@ from orderlens.plans import (
     loads,
     models,
     quality,
+    recommendations,
     rolling,
     sales,
     segments,
@@ -431,3 +432,12 @@ def device_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.signup_cohort_value(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, target: str | None = None) -> DataFrame:
+    """Recommend ``k`` products to every buyer and keep how often such
+    recommendations were right on held-back purchases (``target/quality``)."""
+    target = target or fresh_workspace(spark, "recommendations")
+    orders = read_orders(spark, data_dir)
+    sinks.replace_table(recommendations.held_back_hit_rates(orders, k), f"{target}/quality")
+    return recommendations.product_recommendations(orders, k)
