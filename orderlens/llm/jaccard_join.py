@@ -32,7 +32,8 @@ from orderlens.operators.components import components_of_edges
 SHINGLE_WORDS = 5
 DEPTH = 2
 SMALL_BUCKET = 64
-BLOCK = 256
+#: Most sets of a bucket that one task compares with as many others, by their samples and in full.
+SAMPLED_BLOCK, BLOCK = 4096, 1024
 #: Share of sampled tokens that two sets must have in common to be compared in
 #: full. Of pairs at a similarity of 0.8 about one in two thousand has less.
 LIKELY = 0.4
@@ -84,6 +85,17 @@ def split_buckets(classes: DataFrame, rounds: int, depth: int) -> DataFrame:
     return stored(done, "jaccard_members")
 
 
+def dealt(members: DataFrame, block: int) -> DataFrame:
+    """``run, path, row, mine, low, high``: the parts of a bucket of ``n`` members,
+    and each pair of parts that a member must be in to meet all others."""
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    mine = F.pmod(F.xxhash64("row"), blocks).cast("int")
+    pairs = F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
+        F.least("mine", other).alias("low"), F.greatest("mine", other).alias("high"))))
+    return members.withColumn("mine", mine).select("run", "path", "row", "mine", pairs.alias("pair")).select(
+        "run", "path", "row", "mine", "pair.*")
+
+
 def partners(i: int, sizes: np.ndarray, picks: np.ndarray, met: np.ndarray, run: int, side: np.ndarray | None,
              threshold: float) -> np.ndarray:
     """The later sets that set ``i`` must be compared with in full: near enough in
@@ -182,18 +194,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     same = members.groupBy("path").agg(F.min("run").alias("run"), F.count("*").alias("n"),
                                        F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("who"))
     new = stored(same.groupBy("n", "who").agg(F.min(F.struct("run", "path")).alias("b")).select("b.path"), "jaccard_new")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("row"), blocks).cast("int")
-    pairs = F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
-        F.least("mine", other).alias("low"), F.greatest("mine", other).alias("high"))))
-    tasks = (members.join(new, "path").withColumn("mine", mine)
-             .select("run", "path", "row", "mine", pairs.alias("pair")).select("run", "path", "row", "mine", "pair.*"))
     met = members.groupBy("row").agg(F.collect_list(F.struct("run", "path")).alias("met"))
     involved = stored(met.join(classes.select("row", "set_key", "copies", "picks", "size"), "row"), "jaccard_involved")
 
     # Most sets share a bucket with others by a common passage alone. Their samples tell, so their tokens stay where they are.
     key = ["path", "low", "high"]
-    light = tasks.join(involved, "row").repartition(*key).sortWithinPartitions(*key, "row")
+    light = dealt(members.join(new, "path"), SAMPLED_BLOCK).join(involved, "row").repartition(*key).sortWithinPartitions(*key, "row")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sizes, picks, seen, side in bucket_groups(batches, rounds, 1000):
@@ -205,10 +211,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
             if likely.any():
                 yield pa.RecordBatch.from_pylist([rows[i] for i in np.flatnonzero(likely)], chosen)
 
-    chosen = pa.schema([("run", pa.int32()), ("path", pa.int64()), ("row", pa.int64()), ("mine", pa.int32()), ("low", pa.int32()),
-                        ("high", pa.int32())])
-    close = stored(light.mapInArrow(select, "run int, path long, row long, mine int, low int, high int"), "jaccard_close")
-    loaded = close.join(involved, "row").join(holding(sets.select("row", "tokens"), close), "row")
+    chosen = pa.schema([("run", pa.int32()), ("path", pa.int64()), ("row", pa.int64())])
+    close = stored(light.mapInArrow(select, "run int, path long, row long").distinct(), "jaccard_close")
+    sizes = close.groupBy("path").agg(F.count("*").alias("n"))
+    loaded = dealt(close.join(sizes, "path"), BLOCK).join(involved, "row").join(holding(sets.select("row", "tokens"), close), "row")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, picks, seen, side in bucket_groups(batches, rounds, 200):
