@@ -71,9 +71,12 @@ def shingle_sets(docs: DataFrame, samples: int) -> DataFrame:
 
 def split_buckets(classes: DataFrame, rounds: int, depth: int) -> DataFrame:
     """``run, path, row`` of every class in a bucket with others."""
-    rows = classes.select("row", "picks", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("run"))
-    pick = lambda level: F.element_at("picks", F.col("run") * depth + level + 1)
-    rows, done = rows.withColumn("path", F.xxhash64("run", pick(0))), None
+    # A row carries only the picks that are still to come in its run.
+    own = F.transform(F.sequence(F.lit(0), F.lit(rounds - 1)), lambda run: F.struct(
+        run.alias("run"), F.slice("picks", run * depth + 1, F.lit(depth)).alias("rest")))
+    follow = lambda *path: (F.xxhash64(*path, F.element_at("rest", 1)).alias("path"), F.slice("rest", 2, depth).alias("rest"))
+    rows = classes.select("row", F.explode(own).alias("own")).select("row", "own.*").select("row", "run", *follow("run"))
+    done = None
     for level in range(1, depth + 1):
         sizes = stored(rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "jaccard_buckets")
         rows = rows.join(sizes, "path")
@@ -81,7 +84,7 @@ def split_buckets(classes: DataFrame, rounds: int, depth: int) -> DataFrame:
         ended = rows.where(last).select("run", "path", "row", "n")
         done = ended if done is None else done.unionByName(ended)
         if level < depth:
-            rows = rows.where(~last).select("row", "picks", "run", F.xxhash64("path", pick(level)).alias("path"))
+            rows = rows.where(~last).select("row", "run", *follow("path"))
     return stored(done, "jaccard_members")
 
 
