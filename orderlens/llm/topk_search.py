@@ -4,8 +4,9 @@ A vector is summarised at several resolutions: the mean and the deviation of
 each of a few long segments, then of more, shorter ones. Two vectors' segment
 means and deviations bound their inner product from above (equivalently, their
 distance from below). A candidate whose bound is under a query's k-th best
-score so far is dropped, coarse summaries first; exact scores are computed for
-the survivors alone.
+score so far is dropped for that query, coarse summaries first. Exact scores are
+computed for the survivors alone, from the highest bound down, so that the
+first few already rule out most of the others.
 
 Queries are taken in blocks of bounded size, each held by every task while it
 reads its share of the candidates.
@@ -26,6 +27,8 @@ from orderlens.llm.store import slices, stored
 SEGMENTS = (2, 8, 32)
 #: Queries searched in one pass over the candidates.
 QUERY_BLOCK = 100_000
+#: Queries whose bounds are held at the same time.
+QUERIES_AT_ONCE = 1000
 LOWEST = -(1 << 62)
 
 
@@ -49,26 +52,38 @@ class Search:
         self.summaries = summaries(vectors)
         self.scores = np.full((len(ids), k), LOWEST)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+        #: Exact scores computed so far.
+        self.exact = 0
 
     def show(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        order = np.argsort(ids, kind="stable")
-        ids, vectors = ids[order], vectors[order]
-        queries, candidates, floor = np.arange(len(self.ids)), np.arange(len(ids)), self.scores[:, -1]
-        for (qm, qd), (cm, cd) in zip(self.summaries, summaries(vectors)):
-            bound = qm[queries] @ cm[candidates].T + qd[queries] @ cd[candidates].T
-            possible = bound * (1 + 1e-9) + 1 >= floor[queries, None]
-            queries, candidates = queries[possible.any(1)], candidates[possible.any(0)]
-            if not len(queries):
+        shown = summaries(vectors)
+        for start in range(0, len(self.ids), QUERIES_AT_ONCE):
+            queries, candidates = np.arange(start, min(start + QUERIES_AT_ONCE, len(self.ids))), np.arange(len(ids))
+            for (qm, qd), (cm, cd) in zip(self.summaries, shown):
+                bound = (qm[queries] @ cm[candidates].T + qd[queries] @ cd[candidates].T) * (1 + 1e-9) + 1
+                possible = bound >= self.scores[queries, -1, None]
+                some, any_query = possible.any(1), possible.any(0)
+                queries, candidates, bound = queries[some], candidates[any_query], bound[some][:, any_query]
+            for query, bounds in zip(queries, bound):
+                self.compare(query, ids[candidates], vectors, candidates, bounds)
+
+    def compare(self, query: int, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> None:
+        """Exact scores of one query: first of the candidates with the highest
+        bounds, then of those that can still beat what these brought."""
+        order = np.argsort(-bounds, kind="stable")
+        order = order[ids[order] != self.ids[query]]
+        step = 4 * self.k
+        while True:
+            order = order[: np.searchsorted(-bounds[order], -self.scores[query, -1], side="right")]
+            if not len(order):
                 return
-        exact = np.rint(self.vectors[queries] @ vectors[candidates].T).astype(np.int64)
-        exact[self.ids[queries, None] == ids[candidates]] = LOWEST
-        # Candidates are in order of their ids, so equal scores are told apart by place.
-        best = np.argsort(-exact, axis=1, kind="stable")[:, : self.k]
-        scores = np.hstack([self.scores[queries], np.take_along_axis(exact, best, 1)])
-        found = np.hstack([self.found[queries], ids[candidates][best]])
-        keep = np.lexsort((found, -scores.astype(float)), axis=1)[:, : self.k]
-        self.scores[queries] = np.take_along_axis(scores, keep, 1)
-        self.found[queries] = np.take_along_axis(found, keep, 1)
+            near, order = order[:step], order[step:]
+            self.exact += len(near)
+            scores = np.append(self.scores[query], np.rint(vectors[rows[near]] @ self.vectors[query]).astype(np.int64))
+            found = np.append(self.found[query], ids[near])
+            best = np.lexsort((found, -scores))[: self.k]
+            self.scores[query], self.found[query] = scores[best], found[best]
+            step *= 2
 
 
 def usable(vector: str) -> Column:
