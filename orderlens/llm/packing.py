@@ -8,11 +8,11 @@ generation: the program's prices value each length, a knapsack over those
 values finds the pattern of lengths worth adding, and the program ends when no
 pattern is worth more than a sequence.
 
-Patterns are used a whole number of times. Items are ranked within their
-length, and rank intervals map them to the sequences of the patterns. Items
-that whole patterns leave over, or whose pattern would waste more than a few
-tokens, are laid end to end and cut where a sequence is full. So every sequence
-but the last is nearly full.
+Patterns are used a whole number of times, and the program is solved again for
+the items that this leaves over, until no pattern fits them without waste.
+Items are ranked within their length, and rank intervals map them to the
+sequences of the patterns. The items left at the end are laid end to end and cut
+where a sequence is full. So every sequence but the last is nearly full.
 """
 
 from __future__ import annotations
@@ -70,8 +70,8 @@ def best_patterns(lengths: np.ndarray, values: np.ndarray, room: int) -> Iterato
 
 def cutting_patterns(lengths: np.ndarray, counts: np.ndarray, room: int,
                      gap: float = GAP) -> list[tuple[np.ndarray, int]]:
-    """Patterns of ``lengths`` (ascending) and how often to use each, such that
-    no length is used more often than it occurs."""
+    """Patterns of ``lengths`` (ascending) that waste little, and how often to use
+    each, such that no length is used more often than it occurs."""
     m = len(lengths)
     if not m:
         return []
@@ -101,14 +101,32 @@ def cutting_patterns(lengths: np.ndarray, counts: np.ndarray, room: int,
     left, used = counts.astype(np.int64).copy(), []
     for k in np.argsort(-amounts, kind="stable"):
         pattern = columns[:, k].astype(np.int64)
+        if room - int(pattern @ lengths) > MAX_PADDING:
+            continue
         has = pattern > 0
-        times = min(int(np.round(amounts[k])), int((left[has] // pattern[has]).min()))
+        times = min(int(np.ceil(amounts[k] - 1e-6)), int((left[has] // pattern[has]).min()))
         if times > 0:
             used.append((pattern, times))
             left -= times * pattern
     return used
 
 
+def whole_patterns(lengths: np.ndarray, counts: np.ndarray, room: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Patterns for all items, then for those that rounding left over, and so on
+    until a program places none."""
+    left = counts.astype(np.int64)
+    while True:
+        rest = np.flatnonzero(left)
+        used = cutting_patterns(lengths[rest], left[rest], room)
+        if not used:
+            return
+        for part, times in used:
+            pattern = np.zeros(len(lengths), np.int64)
+            pattern[rest] = part
+            left = left - times * pattern
+            yield pattern, times
+
+
 class Plan:
     """Where the items of each length go, given how many there are of each.
     Lengths are rounded up to multiples of ``GRAIN`` for the program, and the
@@ -125,9 +143,7 @@ class Plan:
         self.rules: dict[int, list[tuple[int, int, int]]] = {int(k): [] for k in sizes}
         self.taken: Counter[int] = Counter()
         self.sequences = 0
-        for pattern, times in cutting_patterns(sizes, np.array([counts[k] for k in sizes.tolist()]), room // grain):
-            if room // grain - int(pattern @ sizes) > MAX_PADDING:
-                continue
+        for pattern, times in whole_patterns(sizes, np.array([counts[k] for k in sizes.tolist()]), room // grain):
             place = 0
             for k in np.flatnonzero(pattern):
                 size = int(sizes[k])
