@@ -15,6 +15,7 @@ same result.
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,8 @@ from orderlens.llm.words import worker_hashes, mix, runs
 WINDOW, HALF = 20, 10
 #: The sketch has 2**MIN_BITS to 2**MAX_BITS cells, of which one bit each is broadcast.
 MIN_BITS, MAX_BITS = 20, 31
-PARTS = 64
+#: The sketch is merged in this many parts, or in more of PART_BITS each.
+PARTS, PART_BITS = 64, 20
 #: Runs or windows gathered by a task before they are sorted.
 GATHERED = 2_000_000
 
@@ -42,15 +44,17 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 def repeated_cells(docs: DataFrame, bits: int) -> bytes:
-    """One bit per cell of the merged sketch: set if its count is over one."""
-    per_part = 1 << bits - int(math.log2(PARTS))
+    """One bit per cell of the merged sketch: set if its count is over one. A
+    part's sketches are added up as they arrive, so a task holds its cells alone."""
+    parts = max(PARTS, 1 << max(0, bits - PART_BITS))
+    per_part = (1 << bits) // parts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, gathered, size = worker_hashes(), [], 0
 
         def flush() -> pa.RecordBatch:
             cells, counts = np.unique(np.concatenate(gathered), return_counts=True)
-            cuts = np.searchsorted(cells, np.arange(PARTS + 1, dtype=np.uint64) * per_part)
+            cuts = np.searchsorted(cells, np.arange(parts + 1, dtype=np.uint64) * per_part)
             rows = []
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 own = cells[a:b] - np.uint32(part * per_part)
@@ -69,17 +73,17 @@ def repeated_cells(docs: DataFrame, bits: int) -> bytes:
         if size:
             yield flush()
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+    def merge(sketches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(per_part, np.uint8)
-        for once, more in zip(rows["once"], rows["more"]):
-            for packed in (once, more):
+        for rows in sketches:
+            for packed in itertools.chain(rows["once"], rows["more"]):
                 cells = np.cumsum(np.frombuffer(zlib.decompress(packed), np.uint32), dtype=np.int64)
                 counts[cells] = np.minimum(counts[cells] + 1, 2)
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "bits": [np.packbits(counts > 1).tobytes()]})
+        yield pd.DataFrame({"part": [rows["part"].iloc[0]], "bits": [np.packbits(counts > 1).tobytes()]})
 
     sketches = docs.select("text").mapInArrow(count, "part long, once binary, more binary")
     merged = {r["part"]: r["bits"] for r in sketches.groupBy("part").applyInPandas(merge, "part long, bits binary").collect()}
-    return b"".join(merged.get(part, bytes(per_part // 8)) for part in range(PARTS))
+    return b"".join(merged.get(part, bytes(per_part // 8)) for part in range(parts))
 
 
 def neighbours(doc: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
