@@ -27,6 +27,8 @@ from orderlens.llm.store import FileWriter, make_folder, slices, stored
 FILE_BYTES = 256 << 20
 #: Ranges this close are read together, up to READ_BYTES.
 GAP_BYTES, READ_BYTES = 64 << 10, 4 << 20
+#: Neighbouring records of a stretch go to one task, which reads at most about TASK_BYTES.
+STRETCH_BYTES, TASK_BYTES = 4 << 20, 128 << 20
 INDEX = "file string, offset long, length long, page_id long, url string, payload_digest string, record_type string"
 PAGE_URI = "urn:x-page:"
 
@@ -128,7 +130,10 @@ def joined_ranges(places: list[tuple[str, int, int]]) -> Iterator[tuple[str, int
 
 
 def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
-    """The records of the given index rows, read from the archives in ``folder``."""
+    """The records of the given index rows, read from the archives in ``folder``.
+
+    Archives are dealt to the tasks in stretches of STRETCH_BYTES, and there are
+    as many tasks as the selected records' bytes need."""
     types = {"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
              "record_type": pa.string(), "refers_to": pa.int64()} | ({"payload": pa.binary()} if payloads else {})
 
@@ -141,6 +146,10 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 found = [parse_record(zlib.decompress(data[o - start : o - start + n], 31)) for o, n in ranges]
                 yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in found], t) for c, t in types.items()], names=list(types))
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    selected = index.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = -(-selected // min(TASK_BYTES, max(STRETCH_BYTES, selected // cores))) or 1
+    places = index.select("file", "offset", "length").repartition(
+        tasks, "file", F.floor(F.col("offset") / STRETCH_BYTES)).sortWithinPartitions("file", "offset")
     names = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
     return places.mapInArrow(read, ", ".join(f"{c} {names[t]}" for c, t in types.items()))
