@@ -25,7 +25,9 @@ from orderlens.plans import (
     feed,
     identity,
     loads,
+    migration,
     models,
+    profile,
     quality,
     recommendations,
     rolling,
@@ -441,3 +443,11 @@ def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, tar
     orders = read_orders(spark, data_dir)
     sinks.replace_table(recommendations.held_back_hit_rates(orders, k), f"{target}/quality")
     return recommendations.product_recommendations(orders, k)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile(read_customers(spark, data_dir), read_orders(spark, data_dir))
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str, as_of: dt.date = customers.RFM_AS_OF) -> DataFrame:
+    return migration.rfm_segment_migration(read_orders(spark, data_dir), as_of)

@@ -117,7 +117,7 @@ FROM m GROUP BY 1, 2
 """
 
 
-def _segment(r: Column, f: Column, m: Column, frequency: Column) -> Column:
+def segment_name(r: Column, f: Column, m: Column, frequency: Column) -> Column:
     return (
         F.when((r >= 3) & (f >= 3) & (m >= 3), "Champions")
         .when((r >= 3) & (f >= 2), "Loyal")
@@ -174,7 +174,7 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: dt.date = RFM_A
         "r_score",
         "f_score",
         "m_score",
-        _segment(F.col("r_score"), F.col("f_score"), F.col("m_score"), F.col("frequency")).alias("rfm_segment"),
+        segment_name(F.col("r_score"), F.col("f_score"), F.col("m_score"), F.col("frequency")).alias("rfm_segment"),
     ).orderBy(F.col("monetary").desc_nulls_last())
 
 

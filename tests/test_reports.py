@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from orderlens import jobs
-from orderlens.plans import drivers, feed, rolling, sales, segments, star
+from orderlens.plans import drivers, feed, migration, profile, rolling, sales, segments, star
 from orderlens.schema import CUSTOMER_SCHEMA, ORDER_SCHEMA
 from tests.oracle import assert_matches_sql, rows_of
 
@@ -20,6 +20,8 @@ CASES = [
     (jobs.repeat_purchase_drivers, drivers.REPEAT_PURCHASE_DRIVERS_SQL),
     (jobs.rolling_kpis, rolling.ROLLING_KPIS_SQL),
     (jobs.open_order_backlog, feed.OPEN_ORDER_BACKLOG_SQL),
+    (jobs.column_profile, profile.COLUMN_PROFILE_SQL),
+    (jobs.rfm_segment_migration, migration.RFM_SEGMENT_MIGRATION_SQL),
 ]
 
 
@@ -91,3 +93,20 @@ def test_star_schema_keeps_keys_and_facts(spark, sf_odd, tmp_path):
     back = whole.select("order_id", "product_category", "product_name", "total_amount")
     assert rows_of(back) == rows_of(every.distinct().select(back.columns))
     assert set(CUSTOMER_SCHEMA.fieldNames()) - {"customer_id"} < set(customers.columns)
+
+
+def test_profile_of_empty_tables_lists_every_column(spark):
+    none = profile.column_profile(spark.createDataFrame([], CUSTOMER_SCHEMA), orders(spark, [dict(order_id=10, quantity=9), dict(order_id=9, quantity=9)]))
+    rows = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in none.collect()}
+    assert len(rows) == len(CUSTOMER_SCHEMA) + len(ORDER_SCHEMA)
+    assert rows["shop_customers", "age"] == (0, 0, 0, None, None, None, 0)
+    assert rows["shop_orders", "order_id"] == (2, 0, 2, "9", "10", "9", 1) and rows["shop_orders", "coupon_code"] == (2, 2, 0, None, None, None, 0)
+
+
+def test_moves_add_up_to_the_segments_of_the_quarter_before(spark, sf_small):
+    moves = jobs.rfm_segment_migration(spark, sf_small).toPandas()
+    days = sorted(moves["review_day"].unique())
+    for earlier, day in zip(days, days[1:]):
+        left = moves[moves["review_day"] == day].groupby("from_segment")["customers"].sum()
+        there = moves[moves["review_day"] == earlier].groupby("to_segment")["customers"].sum()
+        assert left.to_dict() == there.to_dict()
