@@ -40,3 +40,9 @@ def test_every_customer_gets_new_products(spark):
 def test_tastes_are_learned(spark):
     quality = held_back_hit_rates(shoppers(spark), k=3).first()
     assert quality["customers"] == 600 and quality["hit_rate"] > 1.3 * quality["best_seller_hit_rate"]
+
+
+def test_candidates_stay_with_their_customer(spark):
+    """A customer has many times more candidates than purchases. None may be sent between tasks."""
+    plan = product_recommendations(shoppers(spark), k=5)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning(customer_id#" in line and "product#" in line.split("hashpartitioning")[1]]
