@@ -234,3 +234,10 @@ def test_backtest_of_linear_series_has_no_error(spark):
 @pytest.mark.parametrize("job", [jobs.churn_prediction, jobs.customer_kmeans_segments, jobs.revenue_forecast])
 def test_model_jobs_run_on_odd_tables(spark, sf_odd, job):
     assert job(spark, sf_odd).count() > 0
+
+
+def test_training_rows_are_dealt_to_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    rows = models.in_small_parts(spark.range(5000).coalesce(1))
+    assert rows.rdd.getNumPartitions() == 50 and rows.distinct().count() == 5000
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) < 200
