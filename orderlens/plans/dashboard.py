@@ -7,15 +7,14 @@ a null value or null list element never matches; text matches exactly.
 The saved-view table is small and does not grow with the data, so views are
 read to the driver and compiled into literal predicates. Order-side
 predicates (year as date ranges, category) and customer-side ones (country,
-tier) reach their Parquet scans. Reports other than the row listing are
-decomposable sums and counts, so orders are first aggregated per customer and
-report key, which collapses a heavy buyer's rows before the join to customers;
-a repeated customer row still counts its orders twice, as a row-level join
-would.
-
-Reports over several views at once tag every pre-aggregated row with the ids
-of the views it satisfies and group by view id: one pass over the data for
-all views, with no join between data and views.
+tier) reach their Parquet scans. Reports other than the row listing join only
+the columns they read, and add up sales after that by their few report keys.
+Workflows that compute several reports join once, store the sales and compute
+every report from them.
+
+Reports over several views at once tag every sale with the ids of the views it
+satisfies and group by view id: one pass over the data for all views, with no
+join between data and views.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens import schema as S
-from orderlens.functions.exact import count_where, mean, percent, round_money, sql_percent, sql_rounded_ratio
+from orderlens.functions.exact import mean, percent, round_money, sql_percent, sql_rounded_ratio
 
 
 
@@ -94,7 +93,7 @@ def customer_predicate(view: View) -> Column:
 
 
 def _row_predicate(view: View) -> Column:
-    """The view's test on a pre-aggregated row holding year, category, country
+    """The view's test on a row holding year, category, country
     and tier."""
     return (
         _member(F.col("_year"), view.years)
@@ -135,33 +134,39 @@ REPORT_CUSTOMER_KEYS = {
 REPORTS = list(REPORT_ORDER_KEYS)
 
 
-def _tagged(customers: DataFrame, orders: DataFrame, views: list[View], order_keys: list[str]) -> DataFrame:
-    """Per (customer, year, category, order keys) partial measures, joined to
-    the customer rows, with ``_views``: the ids of the views each row meets."""
-    pushed = _any_of([order_predicate(v) for v in views])
+#: What the reports read of an order and its customer.
+SALES_COLUMNS = ["customer_id", "order_date", "product_category", "product_name", "order_status", "total_amount",
+                 "country", "loyalty_tier"]
+
+
+def view_sales(customers: DataFrame, orders: DataFrame, views: list[View]) -> DataFrame:
+    """The rows of ``filter_sales`` that any of the views may keep, with what the reports read."""
     people = customers.where(_any_of([customer_predicate(v) for v in views])).select(
         "customer_id", "country", "loyalty_tier"
     )
-    source = orders.where(F.col("customer_id").isNotNull() & pushed).withColumn(
-        "month", F.trunc("order_date", "month")
-    )
-    keys = ["customer_id", F.year("order_date").alias("_year"), "product_category"]
-    keys += [k for k in order_keys if k != "product_category"]
+    source = orders.where(F.col("customer_id").isNotNull() & _any_of([order_predicate(v) for v in views]))
+    return source.join(people, "customer_id").select(*SALES_COLUMNS)
+
+
+def _tagged(sales: DataFrame, views: list[View]) -> DataFrame:
+    """Each sale's part in the measures, with ``_views``: the ids of the views it meets."""
     total = F.col("total_amount")
     nonzero = F.when(total != 0, total)
-    partial = source.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_orders"),
-        F.sum(total).alias("_revenue"),
-        F.sum(nonzero).alias("_nz_sum"),
-        F.count(nonzero).alias("_nz_n"),
-        count_where(F.col("order_status") == S.RETURNED).alias("_returned"),
-        count_where(F.col("order_status") == S.CANCELLED).alias("_cancelled"),
-    )
-    joined = partial.join(people, "customer_id")
+    one_if = lambda condition: F.when(condition, 1).otherwise(0)
     marks = F.array_compact(
         F.array(*[F.when(_row_predicate(v), F.struct(F.lit(v.filter_id).cast("bigint").alias("id"))) for v in views])
     )
-    return joined.withColumn("_views", marks)
+    return sales.withColumn("_year", F.year("order_date")).select(
+        "customer_id", "product_category", "product_name", "order_status", "country", "loyalty_tier",
+        F.trunc("order_date", "month").alias("month"),
+        F.lit(1).alias("_orders"),
+        total.alias("_revenue"),
+        nonzero.alias("_nz_sum"),
+        one_if(nonzero.isNotNull()).alias("_nz_n"),
+        one_if(F.col("order_status") == S.RETURNED).alias("_returned"),
+        one_if(F.col("order_status") == S.CANCELLED).alias("_cancelled"),
+        marks.alias("_views"),
+    )
 
 
 def _per_view(tagged: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
@@ -205,12 +210,16 @@ def report_for_views(customers: DataFrame, orders: DataFrame, views: list[View],
     """One dashboard report for several views at once, with ``filter_id``
     first. ``dashboard_kpis`` has one row for every view, also when nothing
     matches."""
-    order_keys = REPORT_ORDER_KEYS[report]
-    keys = order_keys + REPORT_CUSTOMER_KEYS.get(report, [])
-    tagged = _tagged(customers, orders, views, order_keys)
+    return report_from_sales(view_sales(customers, orders, views), views, report)
+
+
+def report_from_sales(sales: DataFrame, views: list[View], report: str) -> DataFrame:
+    """``report_for_views`` from sales that are already joined to their customers."""
+    keys = REPORT_ORDER_KEYS[report] + REPORT_CUSTOMER_KEYS.get(report, [])
+    tagged = _tagged(sales, views)
     if report == "dashboard_kpis":
         sums = _per_view(tagged, [], _kpi_measures())
-        every = view_frame(customers.sparkSession, views)
+        every = view_frame(sales.sparkSession, views)
         joined = every.join(sums, every["filter_id"].eqNullSafe(sums["filter_id"]), "left").select(
             every["filter_id"], *[sums[c] for c in sums.columns if c != "filter_id"]
         )
@@ -269,8 +278,13 @@ def category_by_status(customers: DataFrame, orders: DataFrame, view: View = Vie
 def saved_view_kpis(customers: DataFrame, orders: DataFrame, filters: DataFrame) -> DataFrame:
     """The KPI cards of every saved view, one row per view, in one pass."""
     views = read_views(filters)
-    kpis = report_for_views(customers, orders, views, "dashboard_kpis")
-    names = view_frame(customers.sparkSession, views)
+    return named_view_kpis(view_sales(customers, orders, views), views)
+
+
+def named_view_kpis(sales: DataFrame, views: list[View]) -> DataFrame:
+    """``saved_view_kpis`` from sales that are already joined to their customers."""
+    kpis = report_from_sales(sales, views, "dashboard_kpis")
+    names = view_frame(sales.sparkSession, views)
     return names.join(kpis, "filter_id").select("filter_id", "filter_name", *kpis.columns[1:])
 
 

@@ -126,3 +126,9 @@ def test_full_refresh_run(spark, sf_small):
     assert result["customer_metrics"] == jobs.customer_metrics(spark, sf_small).count()
     again = dict(rows_of(jobs.full_refresh_run(spark, sf_small, target)))
     assert again == result
+
+
+def test_sales_are_joined_before_they_are_added_up(spark, sf_small):
+    """Most buyers order little, so groups per customer and report key would be as many as the orders."""
+    plan = jobs.dashboard_kpis(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "_year" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
