@@ -12,6 +12,7 @@ from orderlens import schema as S
 from orderlens.plans import customers as cust
 from orderlens.plans import dashboard, quality, sales
 from orderlens.sources.sinks import replace_table, write_report
+from orderlens.storage import store_columns
 
 
 REPORT_WRITERS = 4
@@ -56,8 +57,8 @@ def dashboard_refresh(customers: DataFrame, orders: DataFrame, filters: DataFram
     spark = customers.sparkSession
     views = [dashboard.View()] + dashboard.read_views(filters)
     every = dashboard.view_frame(spark, views).select("filter_id")
-    write_reports({name: dashboard.report_for_views(customers, orders, views, name) for name in dashboard.REPORTS},
-                  target)
+    sales = store_columns(dashboard.view_sales(customers, orders, views), "view_sales")
+    write_reports({name: dashboard.report_from_sales(sales, views, name) for name in dashboard.REPORTS}, target)
     results = []
     for name in dashboard.REPORTS:
         stored = spark.read.parquet(f"{target}/{name}").groupBy("filter_id").agg(F.count(F.lit(1)).alias("_n"))
