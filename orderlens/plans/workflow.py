@@ -42,11 +42,26 @@ def dashboard_datasets(customers: DataFrame, orders: DataFrame, filters: DataFra
     return reports
 
 
+def write_dashboard(customers: DataFrame, orders: DataFrame, target: str) -> tuple[dict[str, int], DataFrame]:
+    """Write ``filter_sales`` without a filter to ``target`` and return its row
+    count with the stored table, which the other unfiltered reports read instead
+    of joining orders and customers again."""
+    counts = write_reports({"filter_sales": dashboard.filter_sales(customers, orders)}, target)
+    return counts, customers.sparkSession.read.parquet(f"{target}/filter_sales")
+
+
+def unfiltered_reports(sales: DataFrame) -> dict[str, DataFrame]:
+    view = [dashboard.View()]
+    return {name: dashboard.report_from_sales(sales, view, name).drop("filter_id") for name in dashboard.REPORTS}
+
+
 def publish_reports(customers: DataFrame, orders: DataFrame, filters: DataFrame, target: str) -> DataFrame:
     """Write each dashboard dataset to ``target/<report>``, replacing earlier
     copies; one row per report with the number of rows written."""
-    counts = write_reports(dashboard_datasets(customers, orders, filters), target)
-    return _counts_frame(customers.sparkSession, counts)
+    counts, sales = write_dashboard(customers, orders, target)
+    reports = unfiltered_reports(sales)
+    reports["saved_view_kpis"] = dashboard.named_view_kpis(sales, dashboard.read_views(filters))
+    return _counts_frame(customers.sparkSession, counts | write_reports(reports, target))
 
 
 def dashboard_refresh(customers: DataFrame, orders: DataFrame, filters: DataFrame, target: str) -> DataFrame:
