@@ -32,16 +32,6 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), "report string, row_count bigint")
 
 
-def dashboard_datasets(customers: DataFrame, orders: DataFrame, filters: DataFrame) -> dict[str, DataFrame]:
-    """The unfiltered dashboard reports plus the KPIs of every saved view."""
-    view = dashboard.View()
-    reports = {"filter_sales": dashboard.filter_sales(customers, orders, view)}
-    for name in dashboard.REPORTS:
-        reports[name] = dashboard.report(customers, orders, view, name)
-    reports["saved_view_kpis"] = dashboard.saved_view_kpis(customers, orders, filters)
-    return reports
-
-
 def write_dashboard(customers: DataFrame, orders: DataFrame, target: str) -> tuple[dict[str, int], DataFrame]:
     """Write ``filter_sales`` without a filter to ``target`` and return its row
     count with the stored table, which the other unfiltered reports read instead
@@ -88,8 +78,8 @@ def dashboard_refresh(customers: DataFrame, orders: DataFrame, filters: DataFram
     return out
 
 
-def all_reports(customers: DataFrame, orders: DataFrame, filters: DataFrame) -> dict[str, DataFrame]:
-    reports = {
+def analyses(customers: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    return {
         "row_counts": quality.row_counts(customers, orders),
         "quality_profile": quality.quality_profile(orders),
         "financial_consistency": quality.financial_consistency(orders),
@@ -108,10 +98,6 @@ def all_reports(customers: DataFrame, orders: DataFrame, filters: DataFrame) ->
         "customer_revenue_curve": cust.customer_revenue_curve(orders),
         "pareto_share": cust.pareto_share(orders),
     }
-    datasets = dashboard_datasets(customers, orders, filters)
-    datasets.pop("saved_view_kpis")
-    reports.update(datasets)
-    return reports
 
 
 def full_refresh_run(customers: DataFrame, orders: DataFrame, filters: DataFrame, target: str) -> DataFrame:
@@ -120,5 +106,6 @@ def full_refresh_run(customers: DataFrame, orders: DataFrame, filters: DataFrame
     ``target/reports/<report>``, overwriting earlier results."""
     stored_customers = replace_table(customers, f"{target}/tables/{S.CUSTOMERS}")
     stored_orders = replace_table(orders, f"{target}/tables/{S.ORDERS}")
-    counts = write_reports(all_reports(stored_customers, stored_orders, filters), f"{target}/reports")
+    counts, sales = write_dashboard(stored_customers, stored_orders, f"{target}/reports")
+    counts |= write_reports(analyses(stored_customers, stored_orders) | unfiltered_reports(sales), f"{target}/reports")
     return _counts_frame(customers.sparkSession, counts)

@@ -132,3 +132,16 @@ def test_sales_are_joined_before_they_are_added_up(spark, sf_small):
     """Most buyers order little, so groups per customer and report key would be as many as the orders."""
     plan = jobs.dashboard_kpis(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "_year" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_workflows_join_orders_and_customers_once(spark, sf_small, monkeypatch):
+    joined = []
+    for name in ("filter_sales", "report_for_views", "view_sales"):
+        original = getattr(dashboard, name, None)
+        if original:
+            monkeypatch.setattr(dashboard, name, lambda *a, _f=original, _n=name: joined.append(_n) or _f(*a))
+    tables = read_customers(spark, sf_small), read_orders(spark, sf_small), read_report_filters(spark, sf_small)
+    for job in (workflow.publish_reports, workflow.dashboard_refresh, workflow.full_refresh_run):
+        joined.clear()
+        job(*tables, tempfile.mkdtemp())
+        assert len(joined) == 1, job.__name__
