@@ -302,6 +302,43 @@ def test_network_sees_short_strings_and_all_of_long_ones():
         assert secret_scan.views("c" * length + " after it", 0, length)[-1][1].find(bytes(x | 128 for x in b" after it")) > 0
 
 
+def test_network_learns_from_strings_beyond_the_starting_ones(spark):
+    # Made-up credentials, for this test only.
+    rows = [(i, f"{words(8)} {'plain' * 2}{i} {words(3)} token={RNG.integers(1 << 60):x}") for i in range(800)]
+    docs = spark.createDataFrame([*rows, (801, None), (802, "")], "doc_id long, text string")
+    texts = docs.select("text").where("text is not null")
+    start = secret_scan.starting_examples(texts.selectExpr("text", "false as apart"), 30)
+    assert start.groupby("secret").size().to_dict() == {0: 30, 1: 30}
+    codes = np.frombuffer(b"".join(map(bytes, start["seen"])), np.uint8).reshape(60, -1)
+    labels = start["secret"].to_numpy(float)
+    first = secret_scan.CharacterNetwork.fit(codes, labels)
+    learnt = [secret_scan.learn_from_all(texts.limit(n).coalesce(1), first, codes, labels).parameters() for n in (300, 301)]
+    assert np.abs(learnt[0] - learnt[1]).max() > 1e-6
+
+    network = secret_scan.train_network(docs, starting_strings=30)
+    apart = [t for _, t in rows if zlib.crc32(t.encode()) % 4 == 0]
+    seen, secret = secret_scan.examples(apart)
+    counted = secret_scan.count_scores(spark.createDataFrame([(t,) for t in apart * 2], "text string"), network)
+    assert counted.groupby("secret")["strings"].sum().to_dict() == {0: 2 * (~secret).sum(), 1: secret.sum()}
+    missed = (network.probability(seen[secret]) < network.threshold).sum()
+    assert missed == int(0.02 * (secret.sum() - 1)) > 0
+
+
+def test_each_step_sees_both_kinds_and_every_string_is_learnt():
+    recent = [np.full((5, 80), k, np.uint8) for k in (254, 255)]
+    plain = np.repeat(np.arange(250, dtype=np.uint8), 4)[:, None].repeat(80, 1)
+    steps = list(secret_scan.balanced_steps([plain, plain[:0]], recent, np.random.default_rng(0)))
+    assert all({0.0, 1.0} == set(labels) for _, labels, _ in steps)
+    assert np.bincount(np.concatenate([c[:, 0] for c, _, _ in steps]), minlength=256)[:250].min() == 4
+
+
+def test_strings_of_one_text_do_not_show_the_next():
+    texts = ["abcdefgh", None, "é ijklmnopq", "short", "r" * 90]
+    seen = secret_scan.all_views(texts)
+    each = [(i, at, codes) for i, t in enumerate(texts) for at, codes in secret_scan.views(t or "", *((2, 11) if i == 2 else (0, len(t or ""))))]
+    assert list(zip(seen.text, seen.at, map(bytes, seen.codes))) == each and [e[:2] for e in each] == [(0, 0), (2, 2), (4, 0), (4, 32), (4, 64)]
+
+
 def test_threshold_keeps_the_wanted_recall():
     codes, labels = RNG.integers(33, 127, (600, 80)).astype(np.uint8), (np.arange(600) % 10 == 0).astype(float)
     network = secret_scan.CharacterNetwork.fit(codes[:200], labels[:200])
