@@ -56,6 +56,24 @@ def test_encoding_by_words_equals_encoding_whole_texts():
         assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_before_marks_and_line_ends_are_encoded_once():
+    encoder = WordEncoder(tokenizer_json())
+    encoder.encode(["so word and word", "word"])
+    given, encode = [], encoder._ids
+    encoder._ids = lambda texts: given.extend(texts) or encode(texts)
+    text = "word, word. word\nword and word; word!"
+    assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text).ids
+    assert not any("word" in t for t in given)
+
+
+def test_remembered_pieces_take_bounded_memory():
+    encoder = WordEncoder(tokenizer_json(), remembered=20_000)
+    texts = [" ".join(f"{k}x{i}" for i in range(50)) for k in range(40)] + ["\u3042" * 30_000, "the end"]
+    for text in texts:
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text).ids
+    assert len(encoder.numbers) == 2
+
+
 def test_wavelet_matrix_answers_like_the_plain_array():
     ids = RNG.choice([5, 9, 2, 70000, 3, 11], 3000).astype("<u4")
     matrix = wavelet.open_shard(wavelet.shard_bytes([1], [3000], ids))[2]
