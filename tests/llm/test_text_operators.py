@@ -7,9 +7,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import (
     decontamination,
     jaccard_join,
@@ -373,3 +375,20 @@ def test_strings_of_one_text_do_not_show_the_next():
     seen = secret_scan.all_views(texts)
     each = [(i, at, codes) for i, t in enumerate(texts) for at, codes in secret_scan.views(t or "", *((2, 11) if i == 2 else (0, len(t or ""))))]
     assert list(zip(seen.text, seen.at, map(bytes, seen.codes))) == each and [e[:2] for e in each] == [(0, 0), (2, 2), (4, 0), (4, 32), (4, 64)]
+
+
+def test_pipeline_hands_long_texts_to_workers_in_small_batches(spark, docs):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    long = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("long text "), 10_000).alias("text"))
+    try:
+        corpus_pipeline.pack(spark, docs, "")
+        assert long.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5_000_000
+        spark.conf.set(setting, 1_000_000)
+        corpus_pipeline.pack(spark, docs, "")
+        assert spark.conf.get(setting) == "1000000"
+    finally:
+        spark.conf.unset(setting)
